@@ -1,0 +1,12 @@
+"""DuckDB statements stating what the queries return, for cross-checking.
+
+Each statement reads the eight tables as views named after them.  The SQL lives
+beside each job as a module constant ending in ``_SQL``; this module gathers them
+under the query names.
+"""
+
+from __future__ import annotations
+
+
+def oracle_statements() -> dict[str, str]:
+    return {}
