@@ -28,11 +28,25 @@ def flight_status_counts(t: AirlineTables) -> DataFrame:
             .groupBy("status").agg(F.count_distinct("flight_id").alias("cnt")))
 
 
+# DuckDB statement of the same result, over the tables as views.
+FLIGHT_STATUS_COUNTS_SQL = """
+SELECT status, count(DISTINCT flight_id) AS cnt FROM flights
+WHERE status IS NOT NULL GROUP BY status
+"""
+
+
 def seats_by_model_class(t: AirlineTables) -> DataFrame:
     """Seats per aircraft code and fare class in the seat maps."""
     return t.seats.groupBy("aircraft_code", "fare_conditions").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+SEATS_BY_MODEL_CLASS_SQL = """
+SELECT aircraft_code, fare_conditions, count(*) AS cnt FROM seats
+GROUP BY aircraft_code, fare_conditions
+"""
+
+
 def _arrived_with_time(flights: DataFrame) -> DataFrame:
     return flights.where((F.col("status") == "Arrived") & F.col("actual_arrival").isNotNull())
 
@@ -45,6 +59,13 @@ def arrival_delays(t: AirlineTables) -> DataFrame:
             .dropDuplicates(["flight_id"]))
 
 
+# DuckDB statement of the same result, over the tables as views.
+ARRIVAL_DELAYS_SQL = """
+SELECT DISTINCT flight_id, date_sub('second', scheduled_arrival, actual_arrival) AS delay_seconds
+FROM flights WHERE status = 'Arrived' AND actual_arrival IS NOT NULL
+"""
+
+
 def route_delay_summary(t: AirlineTables) -> DataFrame:
     """Arrived flights, mean and largest arrival delay (seconds) per directed route;
     unknown airport codes are kept as they are."""
@@ -58,6 +79,17 @@ def route_delay_summary(t: AirlineTables) -> DataFrame:
         F.max("_delay").alias("max_delay_seconds"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+ROUTE_DELAY_SUMMARY_SQL = """
+SELECT departure_airport, arrival_airport, count(*) AS flights,
+  avg(d) AS avg_delay_seconds, max(d) AS max_delay_seconds
+FROM (SELECT DISTINCT flight_id, departure_airport, arrival_airport,
+        date_sub('second', scheduled_arrival, actual_arrival) AS d
+      FROM flights WHERE status = 'Arrived' AND actual_arrival IS NOT NULL)
+GROUP BY departure_airport, arrival_airport
+"""
+
+
 def city_arrivals_by_year(t: AirlineTables) -> DataFrame:
     """Flights that actually arrived per arrival city and calendar year; status
     does not matter, unknown arrival airports and missing arrivals are left out."""
@@ -67,6 +99,14 @@ def city_arrivals_by_year(t: AirlineTables) -> DataFrame:
         F.count_distinct("flight_id").alias("cnt"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+CITY_ARRIVALS_BY_YEAR_SQL = """
+SELECT a.city, CAST(year(f.actual_arrival) AS INTEGER) AS year, count(DISTINCT f.flight_id) AS cnt
+FROM flights f JOIN airports a ON a.airport_code = f.arrival_airport
+WHERE f.actual_arrival IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def city_departures_by_month(t: AirlineTables) -> DataFrame:
     """Flights that actually departed per departure city, year and month."""
     left = with_city(t.flights.where(F.col("actual_departure").isNotNull()),
@@ -76,6 +116,15 @@ def city_departures_by_month(t: AirlineTables) -> DataFrame:
         F.count_distinct("flight_id").alias("cnt"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+CITY_DEPARTURES_BY_MONTH_SQL = """
+SELECT a.city, CAST(year(f.actual_departure) AS INTEGER) AS year,
+  CAST(month(f.actual_departure) AS INTEGER) AS month, count(DISTINCT f.flight_id) AS cnt
+FROM flights f JOIN airports a ON a.airport_code = f.departure_airport
+WHERE f.actual_departure IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def cancellations_by_city(t: AirlineTables) -> DataFrame:
     """Cancelled departures per departure city over all dates."""
     cancelled = with_city(t.flights.where(F.col("status") == "Cancelled"),
@@ -83,6 +132,14 @@ def cancellations_by_city(t: AirlineTables) -> DataFrame:
     return cancelled.groupBy("city").agg(F.count_distinct("flight_id").alias("cnt"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+CANCELLATIONS_BY_CITY_SQL = """
+SELECT a.city, count(DISTINCT f.flight_id) AS cnt
+FROM flights f JOIN airports a ON a.airport_code = f.departure_airport
+WHERE f.status = 'Cancelled' GROUP BY a.city
+"""
+
+
 def largest_model_by_city(t: AirlineTables) -> DataFrame:
     """For every departure city, the model with the most seats among those flying
     out of it (any status or date); ties by model name.
@@ -99,6 +156,18 @@ def largest_model_by_city(t: AirlineTables) -> DataFrame:
         "city", F.col("_best.model").alias("model"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+LARGEST_MODEL_BY_CITY_SQL = """
+WITH candidates AS (
+  SELECT DISTINCT a.city, f.aircraft_code FROM flights f JOIN airports a ON a.airport_code = f.departure_airport),
+ranked AS (
+  SELECT c.city, m.model, row_number() OVER (PARTITION BY c.city ORDER BY m.cnt_seats DESC, m.model) AS rn
+  FROM candidates c JOIN (SELECT a.model, a.aircraft_code, count(*) AS cnt_seats
+FROM aircrafts a JOIN seats s ON s.aircraft_code = a.aircraft_code GROUP BY a.model, a.aircraft_code) m ON m.aircraft_code = c.aircraft_code)
+SELECT city, model FROM ranked WHERE rn = 1
+"""
+
+
 def passenger_boarding_seats(t: AirlineTables) -> DataFrame:
     """Every distinct boarding pass that matches a sold leg and a ticket, with the
     passenger and seat.
@@ -113,6 +182,15 @@ def passenger_boarding_seats(t: AirlineTables) -> DataFrame:
     return passes.join(holders, "ticket_no").select("passenger_id", "ticket_no", "flight_id", "seat_no")
 
 
+# DuckDB statement of the same result, over the tables as views.
+PASSENGER_BOARDING_SEATS_SQL = """
+SELECT t.passenger_id, bp.ticket_no, bp.flight_id, bp.seat_no
+FROM (SELECT DISTINCT ticket_no, flight_id, seat_no FROM boarding_passes) bp
+JOIN (SELECT DISTINCT ticket_no, passenger_id FROM tickets) t ON t.ticket_no = bp.ticket_no
+WHERE EXISTS (SELECT 1 FROM ticket_flights tf WHERE tf.ticket_no = bp.ticket_no AND tf.flight_id = bp.flight_id)
+"""
+
+
 def route_fare_revenue(t: AirlineTables) -> DataFrame:
     """Sold legs and takings per directed route and fare class over all flights.
 
@@ -127,23 +205,54 @@ def route_fare_revenue(t: AirlineTables) -> DataFrame:
         F.sum("_legs").alias("legs"), F.sum("_revenue").cast("decimal(20,2)").alias("revenue"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+ROUTE_FARE_REVENUE_SQL = """
+SELECT f.departure_airport, f.arrival_airport, l.fare_conditions, count(*) AS legs,
+  CAST(sum(l.amount) AS DECIMAL(20,2)) AS revenue
+FROM (SELECT DISTINCT * FROM ticket_flights) l
+JOIN (SELECT DISTINCT flight_id, departure_airport, arrival_airport FROM flights) f ON f.flight_id = l.flight_id
+GROUP BY 1, 2, 3
+"""
+
+
 def airport_regions(t: AirlineTables) -> DataFrame:
     """World region of every airport from its time-zone name; null without one."""
     return t.airports.select("airport_code", region_of(F.col("timezone")).alias("w_part"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+AIRPORT_REGIONS_SQL = """
+SELECT airport_code, nullif(regexp_extract(timezone, '[^/]+', 0), '') AS w_part FROM airports
+"""
+
+
 def aircraft_makers(t: AirlineTables, makers: Sequence[str] = MAKERS) -> DataFrame:
     """Maker of every aircraft model (the maker named last in the model text), null
     when it names none of ``makers``."""
     return t.aircrafts.select("aircraft_code", maker_of(F.col("model"), makers).alias("maker"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+AIRCRAFT_MAKERS_SQL = """
+SELECT aircraft_code, nullif(regexp_extract(model, '^.*(Boeing|Sukhoi Superjet|Airbus)', 1), '') AS maker
+FROM aircrafts
+"""
+
+
 def booking_amounts_by_month(t: AirlineTables) -> DataFrame:
     """Bookings and the smallest booking total per month of booking."""
     return t.bookings.groupBy(F.year("book_date").alias("year"), F.month("book_date").alias("month")).agg(
         F.count_distinct("book_ref").alias("bookings"), F.min("total_amount").alias("min_amount"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+BOOKING_AMOUNTS_BY_MONTH_SQL = """
+SELECT CAST(year(book_date) AS INTEGER) AS year, CAST(month(book_date) AS INTEGER) AS month,
+  count(DISTINCT book_ref) AS bookings, min(total_amount) AS min_amount
+FROM bookings GROUP BY 1, 2
+"""
+
+
 def average_flight_minutes_by_model(t: AirlineTables) -> DataFrame:
     """Arrived flights and their mean actual duration in whole minutes (days
     dropped per flight, mean rounded down) per aircraft code."""
@@ -157,6 +266,15 @@ def average_flight_minutes_by_model(t: AirlineTables) -> DataFrame:
         F.count(F.lit(1)).alias("flights"), F.floor(F.avg("_minutes")).cast("bigint").alias("avg_flight"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+AVERAGE_FLIGHT_MINUTES_BY_MODEL_SQL = """
+SELECT aircraft_code, count(*) AS flights, CAST(floor(avg(m)) AS BIGINT) AS avg_flight
+FROM (SELECT DISTINCT flight_id, aircraft_code, date_sub('minute', actual_departure, actual_arrival) % 1440 AS m
+      FROM flights WHERE status = 'Arrived' AND actual_departure IS NOT NULL AND actual_arrival IS NOT NULL)
+GROUP BY aircraft_code
+"""
+
+
 def departures_not_to_city_by_origin(t: AirlineTables, excluded: str = "Moscow") -> DataFrame:
     """Per departure city, departures (any status or date) to no airport of
     ``excluded``, with ``NOT IN`` semantics; cities whose every departure goes there
@@ -176,12 +294,28 @@ def departures_not_to_city_by_origin(t: AirlineTables, excluded: str = "Moscow")
         "city", F.coalesce(F.col("_kept"), F.lit(0)).cast("bigint").alias("cnt"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+DEPARTURES_NOT_TO_CITY_BY_ORIGIN_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, departure_airport, arrival_airport FROM flights),
+kept AS (SELECT flight_id FROM f WHERE arrival_airport NOT IN (SELECT airport_code FROM airports WHERE city = 'Moscow'))
+SELECT a.city, count(*) FILTER (WHERE f.flight_id IN (SELECT flight_id FROM kept)) AS cnt
+FROM f JOIN airports a ON a.airport_code = f.departure_airport GROUP BY a.city
+"""
+
+
 def first_departure_by_airport(t: AirlineTables) -> DataFrame:
     """Earliest scheduled departure per departure airport as ``dd.MM.yyyy``."""
     return t.flights.groupBy("departure_airport").agg(F.min("scheduled_departure").alias("_first")).select(
         "departure_airport", day_first_text("_first").alias("first_departure"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+FIRST_DEPARTURE_BY_AIRPORT_SQL = """
+SELECT departure_airport, strftime(min(scheduled_departure), '%d.%m.%Y') AS first_departure
+FROM flights GROUP BY departure_airport
+"""
+
+
 def flights_per_aircraft_month(t: AirlineTables) -> DataFrame:
     """Flights per aircraft code and month of scheduled departure, with the
     cancelled ones counted apart; unknown codes are kept."""
@@ -190,3 +324,12 @@ def flights_per_aircraft_month(t: AirlineTables) -> DataFrame:
                            F.month("scheduled_departure").alias("month")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("status") == "Cancelled").alias("cancelled"))
+
+
+# DuckDB statement of the same result, over the tables as views.
+FLIGHTS_PER_AIRCRAFT_MONTH_SQL = """
+SELECT aircraft_code, CAST(year(scheduled_departure) AS INTEGER) AS year,
+  CAST(month(scheduled_departure) AS INTEGER) AS month, count(*) AS flights,
+  count(*) FILTER (WHERE status = 'Cancelled') AS cancelled
+FROM (SELECT DISTINCT * FROM flights) GROUP BY 1, 2, 3
+"""

@@ -47,6 +47,42 @@ def duplicate_key_report(t: AirlineTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# DuckDB statement of the same result, over the tables as views.
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT 'airports' AS table_name, CAST(airport_code AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM airports GROUP BY ALL) WHERE airport_code IS NOT NULL
+GROUP BY airport_code HAVING sum(n) >= 2
+UNION ALL
+SELECT 'aircrafts' AS table_name, CAST(aircraft_code AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM aircrafts GROUP BY ALL) WHERE aircraft_code IS NOT NULL
+GROUP BY aircraft_code HAVING sum(n) >= 2
+UNION ALL
+SELECT 'seats' AS table_name, CAST(aircraft_code AS VARCHAR) || '|' || CAST(seat_no AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM seats GROUP BY ALL) WHERE aircraft_code IS NOT NULL AND seat_no IS NOT NULL
+GROUP BY aircraft_code, seat_no HAVING sum(n) >= 2
+UNION ALL
+SELECT 'flights' AS table_name, CAST(flight_id AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM flights GROUP BY ALL) WHERE flight_id IS NOT NULL
+GROUP BY flight_id HAVING sum(n) >= 2
+UNION ALL
+SELECT 'bookings' AS table_name, CAST(book_ref AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM bookings GROUP BY ALL) WHERE book_ref IS NOT NULL
+GROUP BY book_ref HAVING sum(n) >= 2
+UNION ALL
+SELECT 'tickets' AS table_name, CAST(ticket_no AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM tickets GROUP BY ALL) WHERE ticket_no IS NOT NULL
+GROUP BY ticket_no HAVING sum(n) >= 2
+UNION ALL
+SELECT 'ticket_flights' AS table_name, CAST(ticket_no AS VARCHAR) || '|' || CAST(flight_id AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM ticket_flights GROUP BY ALL) WHERE ticket_no IS NOT NULL AND flight_id IS NOT NULL
+GROUP BY ticket_no, flight_id HAVING sum(n) >= 2
+UNION ALL
+SELECT 'boarding_passes' AS table_name, CAST(ticket_no AS VARCHAR) || '|' || CAST(flight_id AS VARCHAR) AS key_value, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM boarding_passes GROUP BY ALL) WHERE ticket_no IS NOT NULL AND flight_id IS NOT NULL
+GROUP BY ticket_no, flight_id HAVING sum(n) >= 2
+"""
+
+
 # (relation label, referring table, referring columns, referred table, referred key columns)
 REFERENCES: tuple[tuple[str, str, tuple[str, ...], str, tuple[str, ...]], ...] = (
     ("flights.departure_airport->airports", "flights", ("departure_airport",), "airports", ("airport_code",)),
@@ -80,6 +116,26 @@ def orphan_reference_report(t: AirlineTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# DuckDB statement of the same result, over the tables as views.
+ORPHAN_REFERENCE_REPORT_SQL = """
+SELECT 'flights.departure_airport->airports' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM flights) d WHERE NOT EXISTS (SELECT 1 FROM airports r WHERE r.airport_code = d.departure_airport)
+UNION ALL
+SELECT 'flights.arrival_airport->airports' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM flights) d WHERE NOT EXISTS (SELECT 1 FROM airports r WHERE r.airport_code = d.arrival_airport)
+UNION ALL
+SELECT 'flights.aircraft_code->aircrafts' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM flights) d WHERE NOT EXISTS (SELECT 1 FROM aircrafts r WHERE r.aircraft_code = d.aircraft_code)
+UNION ALL
+SELECT 'seats.aircraft_code->aircrafts' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM seats) d WHERE NOT EXISTS (SELECT 1 FROM aircrafts r WHERE r.aircraft_code = d.aircraft_code)
+UNION ALL
+SELECT 'tickets.book_ref->bookings' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM tickets) d WHERE NOT EXISTS (SELECT 1 FROM bookings r WHERE r.book_ref = d.book_ref)
+UNION ALL
+SELECT 'ticket_flights.ticket_no->tickets' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM ticket_flights) d WHERE NOT EXISTS (SELECT 1 FROM tickets r WHERE r.ticket_no = d.ticket_no)
+UNION ALL
+SELECT 'ticket_flights.flight_id->flights' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM ticket_flights) d WHERE NOT EXISTS (SELECT 1 FROM flights r WHERE r.flight_id = d.flight_id)
+UNION ALL
+SELECT 'boarding_passes.leg->ticket_flights' AS relation, count(*) AS orphan_rows FROM (SELECT DISTINCT * FROM boarding_passes) d WHERE NOT EXISTS (SELECT 1 FROM ticket_flights r WHERE r.ticket_no = d.ticket_no AND r.flight_id = d.flight_id)
+"""
+
+
 def booking_total_mismatches(t: AirlineTables) -> DataFrame:
     """Bookings whose recorded total differs from the summed fares of the distinct
     legs of their tickets (0 when none), by exact decimal comparison.
@@ -99,8 +155,28 @@ def booking_total_mismatches(t: AirlineTables) -> DataFrame:
     return joined.where(F.col("total_amount") != F.col("legs_total"))
 
 
+# DuckDB statement of the same result, over the tables as views.
+BOOKING_TOTAL_MISMATCHES_SQL = """
+WITH b AS (SELECT DISTINCT book_ref, total_amount FROM bookings),
+legs AS (SELECT DISTINCT * FROM ticket_flights),
+owners AS (SELECT DISTINCT ticket_no, book_ref FROM tickets),
+totals AS (SELECT o.book_ref, sum(l.amount) AS s FROM legs l JOIN owners o ON o.ticket_no = l.ticket_no GROUP BY o.book_ref)
+SELECT b.book_ref, b.total_amount, CAST(coalesce(t.s, 0) AS DECIMAL(20,2)) AS legs_total
+FROM b LEFT JOIN totals t ON t.book_ref = b.book_ref
+WHERE b.total_amount <> coalesce(t.s, 0)
+"""
+
+
 def seat_conflicts(t: AirlineTables) -> DataFrame:
     """Seats given to two or more distinct boarding passes of the same flight."""
     return (unique_legs(t.boarding_passes).groupBy("flight_id", "seat_no")
             .agg(F.count(F.lit(1)).alias("passes"))
             .where(F.col("passes") >= 2))
+
+
+# DuckDB statement of the same result, over the tables as views.
+SEAT_CONFLICTS_SQL = """
+SELECT flight_id, seat_no, count(*) AS passes
+FROM (SELECT DISTINCT ticket_no, flight_id, seat_no FROM boarding_passes)
+GROUP BY flight_id, seat_no HAVING count(*) >= 2
+"""
