@@ -18,25 +18,50 @@ BUSINESS = "Business"
 COMFORT = "Comfort"
 
 
-def unique_flights(flights: DataFrame) -> DataFrame:
-    """One row per ``flight_id``.
+def unique_flights(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``flight_id``, keeping ``columns`` (all by default; must include
+    ``flight_id``).
 
-    Repeated flight rows in the extract are exact copies, so keeping any one is
-    exact.  De-duplicating on the key hash-partitions the result by ``flight_id``,
-    which later joins and aggregations on ``flight_id`` reuse without a second
-    shuffle.
+    Repeated flight rows in the extract are exact copies, so a distinct over the
+    kept columns is exact.  It runs as a hash aggregate that drops copies inside
+    each task before the shuffle; projecting first keeps the shuffle narrow.
     """
-    return flights.dropDuplicates(["flight_id"])
+    if columns is not None:
+        flights = flights.select(*columns)
+    return flights.distinct()
 
 
-def unique_legs(legs: DataFrame) -> DataFrame:
+def unique_legs(legs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(ticket_no, flight_id)`` of ``ticket_flights`` or
     ``boarding_passes``; repeated rows are exact copies.
 
-    The shuffle hashes on both columns, so the legs of a very busy flight still
-    spread over all tasks.
+    The shuffle hashes on every kept column, ticket number included, so the legs
+    of a very busy flight still spread over all tasks.
     """
-    return legs.dropDuplicates(["ticket_no", "flight_id"])
+    if columns is not None:
+        legs = legs.select(*columns)
+    return legs.distinct()
+
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` checkpointed, and marked for broadcast when it holds at most
+    ``max_rows`` rows.
+
+    Used for the small side of a join against a fact table (a city's winter
+    flights, one passenger's tickets) whose size Spark cannot know before running:
+    its static estimate is the size of the whole table it was filtered from, and
+    waiting for adaptive execution would shuffle the big side first.  The
+    checkpoint (reliable, in ``spark.checkpoint.dir``) computes the side once,
+    cuts its lineage and gives an exact row count; above ``max_rows`` the plain
+    DataFrame is returned and Spark uses a shuffled join.
+    """
+    materialised = df.checkpoint(eager=True)
+    if materialised.count() <= max_rows:
+        return F.broadcast(materialised)
+    return materialised
 
 
 def city_airport_codes(airports: DataFrame, city: str, alias: str = "airport_code") -> DataFrame:
@@ -82,17 +107,16 @@ def with_city(df: DataFrame, airports: DataFrame, airport_column: str, city_colu
     return df.join(airports.select(*cols), airport_column, "inner")
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int = 1,
-          distinct_on: Sequence[str] | None = None) -> DataFrame:
+def top_k(df: DataFrame, order: Sequence[Column], k: int = 1, distinct: bool = False) -> DataFrame:
     """First ``k`` rows under ``order``; no row on empty input.
 
     ``order`` must end in a unique tiebreak so the answer is deterministic.  Spark
     plans this as a per-partition top-k merged on one task, never a full sort.
-    ``distinct_on`` removes repeated copies first; with ``k == 1`` copies cannot
+    ``distinct`` removes repeated copies first; with ``k == 1`` copies cannot
     change the answer, so the extra shuffle is skipped.
     """
-    if distinct_on and k > 1:
-        df = df.dropDuplicates(list(distinct_on))
+    if distinct and k > 1:
+        df = df.distinct()
     return df.orderBy(*order).limit(k)
 
 

@@ -56,7 +56,7 @@ def arrival_delays(t: AirlineTables) -> DataFrame:
     arrival; negative when early, days included."""
     return (_arrived_with_time(t.flights)
             .select("flight_id", span_seconds("scheduled_arrival", "actual_arrival").alias("delay_seconds"))
-            .dropDuplicates(["flight_id"]))
+            .distinct())
 
 
 # DuckDB statement of the same result, over the tables as views.
@@ -72,7 +72,7 @@ def route_delay_summary(t: AirlineTables) -> DataFrame:
     delays = (_arrived_with_time(t.flights)
               .select("flight_id", "departure_airport", "arrival_airport",
                       span_seconds("scheduled_arrival", "actual_arrival").alias("_delay"))
-              .dropDuplicates(["flight_id"]))
+              .distinct())
     return delays.groupBy("departure_airport", "arrival_airport").agg(
         F.count(F.lit(1)).alias("flights"),
         F.avg("_delay").cast("double").alias("avg_delay_seconds"),
@@ -175,10 +175,10 @@ def passenger_boarding_seats(t: AirlineTables) -> DataFrame:
     Passes and legs are de-duplicated on the same (ticket_no, flight_id) hash
     partitioning, so their semi join needs no further exchange.
     """
-    passes = unique_legs(t.boarding_passes).join(
-        unique_legs(t.ticket_flights).select("ticket_no", "flight_id"),
-        ["ticket_no", "flight_id"], "left_semi")
-    holders = t.tickets.select("ticket_no", "passenger_id").dropDuplicates(["ticket_no"])
+    passes = unique_legs(t.boarding_passes.join(
+        t.ticket_flights.select("ticket_no", "flight_id"), ["ticket_no", "flight_id"], "left_semi"),
+        ["ticket_no", "flight_id", "seat_no"])
+    holders = t.tickets.select("ticket_no", "passenger_id").distinct()
     return passes.join(holders, "ticket_no").select("passenger_id", "ticket_no", "flight_id", "seat_no")
 
 
@@ -199,7 +199,7 @@ def route_fare_revenue(t: AirlineTables) -> DataFrame:
     """
     per_flight = unique_legs(t.ticket_flights).groupBy("flight_id", "fare_conditions").agg(
         F.count(F.lit(1)).alias("_legs"), F.sum("amount").alias("_revenue"))
-    routes = unique_flights(t.flights).select("flight_id", "departure_airport", "arrival_airport")
+    routes = unique_flights(t.flights, ["flight_id", "departure_airport", "arrival_airport"])
     return per_flight.join(routes, "flight_id").groupBy(
         "departure_airport", "arrival_airport", "fare_conditions").agg(
         F.sum("_legs").alias("legs"), F.sum("_revenue").cast("decimal(20,2)").alias("revenue"))
@@ -261,7 +261,7 @@ def average_flight_minutes_by_model(t: AirlineTables) -> DataFrame:
                                & F.col("actual_arrival").isNotNull())
                .select("flight_id", "aircraft_code",
                        span_minutes("actual_departure", "actual_arrival").alias("_minutes"))
-               .dropDuplicates(["flight_id"]))
+               .distinct())
     return arrived.groupBy("aircraft_code").agg(
         F.count(F.lit(1)).alias("flights"), F.floor(F.avg("_minutes")).cast("bigint").alias("avg_flight"))
 
@@ -283,7 +283,7 @@ def departures_not_to_city_by_origin(t: AirlineTables, excluded: str = "Moscow")
     Two aggregates over the same de-duplicated flights (Spark reuses the exchange):
     all departures per city, and those passing the null-aware anti join.
     """
-    flights = unique_flights(t.flights).select("flight_id", "departure_airport", "arrival_airport")
+    flights = unique_flights(t.flights, ["flight_id", "departure_airport", "arrival_airport"])
     excluded_codes = city_airport_codes(t.airports, excluded)
     every = with_city(flights, t.airports, "departure_airport", "city").groupBy("city").agg(
         F.count(F.lit(1)).alias("_all"))
@@ -319,7 +319,7 @@ FROM flights GROUP BY departure_airport
 def flights_per_aircraft_month(t: AirlineTables) -> DataFrame:
     """Flights per aircraft code and month of scheduled departure, with the
     cancelled ones counted apart; unknown codes are kept."""
-    flights = unique_flights(t.flights)
+    flights = unique_flights(t.flights, ["flight_id", "aircraft_code", "scheduled_departure", "status"])
     return flights.groupBy("aircraft_code", F.year("scheduled_departure").alias("year"),
                            F.month("scheduled_departure").alias("month")).agg(
         F.count(F.lit(1)).alias("flights"),

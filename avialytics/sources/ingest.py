@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +70,16 @@ def ingest_airline_tables(spark: SparkSession, source_dir: str, out_dir: str) ->
     if os.path.abspath(source_dir.rstrip("/")) == os.path.abspath(out_dir.rstrip("/")):
         raise ValueError("out_dir must differ from source_dir")
     raw_tables = {name: read_table(spark, source_dir, name) for name in TABLE_NAMES}
-    for name, raw in raw_tables.items():
-        (tag_rows(raw, KEYS[name]).write.mode("overwrite")
+
+    def write(name: str) -> None:
+        (tag_rows(raw_tables[name], KEYS[name]).write.mode("overwrite")
          .partitionBy(STATUS).parquet(table_dir(out_dir, name)))
+
+    # The eight writes are independent jobs; submitting them together lets the
+    # small dimension tables run beside the large fact tables instead of after them.
+    with ThreadPoolExecutor(max_workers=len(raw_tables)) as pool:
+        for done in [pool.submit(write, name) for name in raw_tables]:
+            done.result()
     parts = []
     for name, raw in raw_tables.items():
         read = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
