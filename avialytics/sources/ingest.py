@@ -34,7 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avialytics.session import shared_work_dir
-from avialytics.sources.schemas import KEYS, TABLE_NAMES
+from pyspark.sql.types import StringType, StructField, StructType
+
+from avialytics.sources.schemas import KEYS, SCHEMAS, TABLE_NAMES
 from avialytics.sources.tables import AirlineTables, conform, read_table
 
 STATUS = "ingest_status"
@@ -83,7 +85,7 @@ def ingest_airline_tables(spark: SparkSession, source_dir: str, out_dir: str) ->
     parts = []
     for name, raw in raw_tables.items():
         read = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
-        written = spark.read.parquet(table_dir(out_dir, name)).agg(
+        written = read_written(spark, out_dir, name).agg(
             F.count_if(F.col(STATUS) == KEPT).alias("rows_kept"),
             F.count_if(F.col(STATUS) == QUARANTINED).alias("rows_quarantined")).withColumn(
             "table_name", F.lit(name))
@@ -92,14 +94,21 @@ def ingest_airline_tables(spark: SparkSession, source_dir: str, out_dir: str) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def clean_tables(spark: SparkSession, out_dir: str) -> AirlineTables:
-    """The kept rows written by :func:`ingest_airline_tables`, as tables."""
-    return AirlineTables(
-        lambda name: read_table_dir(spark, f"{table_dir(out_dir, name)}/{STATUS}={KEPT}", name))
+def read_written(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Everything the ingest wrote for ``name``, with its ``ingest_status``.
 
+    The schema is given rather than inferred, so a table that wrote no rows (and
+    so no partition folder) reads as empty instead of failing.
+    """
+    schema = StructType(list(SCHEMAS[name].fields) + [StructField(STATUS, StringType())])
+    return spark.read.schema(schema).parquet(table_dir(out_dir, name))
 
-def read_table_dir(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return conform(name, spark.read.parquet(path))
+
+def clean_tables(spark: SparkSession, out_dir: str) -> AirlineTables:
+    """The kept rows written by :func:`ingest_airline_tables`, as tables.  The
+    status test prunes the quarantined partition, so it is never read."""
+    return AirlineTables(
+        lambda name: conform(name, read_written(spark, out_dir, name).where(F.col(STATUS) == KEPT)))
 
 
 def default_out_dir(spark: SparkSession, source_dir: str) -> str:
