@@ -27,21 +27,27 @@ def duplicate_key_report(t: AirlineTables) -> DataFrame:
     """Key values held by two or more rows of a raw table.
 
     ``copies`` counts the rows with the key, identical repeats included;
-    ``identical`` is true when all of them are equal in every column.  Rows are
-    first counted per distinct full row, then per key, so the result is exact and
-    both steps combine partially.
+    ``identical`` is true when all of them are equal in every column.
+
+    Only the key columns are shuffled for the whole table: a per-key count (with
+    map-side partial counts, so even a key held by a third of the rows costs one
+    row per task) finds the repeated keys.  Full rows are then semi-joined to
+    that set, normally small enough to broadcast, and only those rows are grouped
+    on every column to tell identical repeats from conflicting ones.
     """
     parts = []
     for name in TABLE_NAMES:
-        keys = KEYS[name]
+        keys = list(KEYS[name])
         df = t.table(name)
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
         not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
-        per_key = (variants.where(not_null).groupBy(*keys)
-                   .agg(F.sum("_rows").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-                   .where(F.col("copies") >= 2))
+        repeated = (df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+                    .where(F.col("_copies") >= 2).select(*keys))
+        variants = (df.join(repeated, keys, "left_semi")
+                    .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")))
+        per_key = variants.groupBy(*keys).agg(
+            F.sum("_rows").alias("copies"), F.count(F.lit(1)).alias("_variants"))
         parts.append(per_key.select(
-            F.lit(name).alias("table_name"), key_text(keys).alias("key_value"),
+            F.lit(name).alias("table_name"), key_text(tuple(keys)).alias("key_value"),
             F.col("copies").cast("bigint").alias("copies"),
             (F.col("_variants") == 1).alias("identical")))
     return reduce(DataFrame.unionByName, parts)
@@ -99,19 +105,25 @@ REFERENCES: tuple[tuple[str, str, tuple[str, ...], str, tuple[str, ...]], ...] =
 
 def orphan_reference_report(t: AirlineTables) -> DataFrame:
     """Distinct rows of each referring table whose reference matches no key of the
-    referred table (exact text), one row per reference, 0 where nothing dangles.
-
-    Distinct referring rows are counted per reference value first, so the anti
-    join sees one row per value (a very busy flight is one row), and the referred
-    side is reduced to its distinct keys.
+    referred table (exact text; a null reference matches nothing), one row per
+    reference, 0 where nothing dangles.
+
+    The whole referring table contributes only its distinct reference values
+    (partial aggregation absorbs a busy flight), which are anti-joined to the
+    referred keys.  Rows holding a dangling value are then semi-joined back and
+    only they are de-duplicated on every column, so wide rows are shuffled only
+    when they dangle.
     """
     parts = []
     for label, src, cols, dst, key_cols in REFERENCES:
-        per_value = t.table(src).distinct().groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+        referring = t.table(src)
         referred = t.table(dst).select(*[F.col(k).alias(c) for k, c in zip(key_cols, cols)]).distinct()
-        dangling = per_value.join(referred, list(cols), "left_anti")
-        parts.append(dangling.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
+        dangling = referring.select(*cols).distinct().join(referred, list(cols), "left_anti")
+        dangling = dangling.select(*[F.col(c).alias(f"_dangling_{c}") for c in cols])
+        holds = reduce(lambda a, b: a & b,
+                       [F.col(c).eqNullSafe(F.col(f"_dangling_{c}")) for c in cols])
+        orphans = referring.join(dangling, holds, "left_semi").distinct()
+        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")).select(
             F.lit(label).alias("relation"), "orphan_rows"))
     return reduce(DataFrame.unionByName, parts)
 
