@@ -102,6 +102,14 @@ def test_flagship_revenue_fuel_and_drops(spark):
     assert dropped == {4: (True, False, False), 5: (False, True, False), 6: (False, False, True)}
     by_city = [r for r in economics.flight_economics_by_city(t).collect() if r.departure_city == "Anapa"]
     assert sorted(r.flight_id for r in by_city) == [1, 2, 3]
+    margins = economics.flight_margin(t).collect()
+    assert [r.flight_id for r in margins] == [2, 1, 3]              # least profitable first
+    m = {r.flight_id: r for r in margins}
+    assert (m[1].legs_sold, m[1].seats_total, str(m[1].takings)) == (3, 100, "900.00")
+    assert m[1].load_factor == pytest.approx(0.03)
+    assert m[1].margin == pytest.approx(900 - 97570.984, abs=1e-3)
+    assert m[2].margin == pytest.approx(300 - 111980.569, abs=1e-3)
+    assert (str(m[3].takings), m[3].fuel_r_plan, m[3].margin) == ("900.00", 0.0, 900.0)  # Comfort counts
 
 
 def test_two_winters(spark):
