@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ECONOMY = "Economy"
 BUSINESS = "Business"
@@ -43,23 +44,63 @@ def unique_legs(legs: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return legs.distinct()
 
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+_BYTE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` checkpointed, and marked for broadcast when it holds at most
-    ``max_rows`` rows.
+def parse_bytes(text: str) -> int:
+    """A Spark size setting ('10485760b', '10MB', '-1') as a number of bytes."""
+    value = text.strip().lower()
+    digits = value.rstrip("abcdefghijklmnopqrstuvwxyz")
+    unit = value[len(digits):] or "b"
+    return int(float(digits) * _BYTE_UNITS[unit])
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    """The session's broadcast bound in bytes: the adaptive one if set, else
+    ``spark.sql.autoBroadcastJoinThreshold``; negative means never broadcast."""
+    conf = df.sparkSession.conf
+    setting = conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or conf.get(
+        "spark.sql.autoBroadcastJoinThreshold", "10MB")
+    return parse_bytes(setting)
+
+
+# Bytes per value by column type: Spark's default sizes for its own estimates.
+_TYPE_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
+               T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8,
+               T.TimestampNTZType: 8, T.StringType: 20, T.BinaryType: 100}
+
+
+def column_width(dtype: T.DataType) -> int:
+    """Estimated bytes of one value of ``dtype``; 8 or 16 for decimals, by precision."""
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    return _TYPE_WIDTH.get(type(dtype), 20)
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """``rows`` rows of ``df`` at the default width of each column type, plus a
+    fixed cost per row."""
+    width = sum(column_width(field.dataType) for field in df.schema.fields)
+    return rows * (width + 8)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``df`` checkpointed, and marked for broadcast when its estimated size is at
+    most ``max_bytes`` (by default the session's broadcast threshold).
 
     Used for the small side of a join against a fact table (a city's winter
     flights, one passenger's tickets) whose size Spark cannot know before running:
     its static estimate is the size of the whole table it was filtered from, and
     waiting for adaptive execution would shuffle the big side first.  The
-    checkpoint (reliable, in ``spark.checkpoint.dir``) computes the side once,
-    cuts its lineage and gives an exact row count; above ``max_rows`` the plain
-    DataFrame is returned and Spark uses a shuffled join.
+    checkpoint (reliable, in ``spark.checkpoint.dir``) computes the side once and
+    cuts its lineage, and counting it gives an exact row count; the size bound
+    is that count times the row width.  Above the bound the plain checkpointed
+    DataFrame is returned and Spark picks a shuffled join.
     """
+    limit = broadcast_threshold(df) if max_bytes is None else max_bytes
     materialised = df.checkpoint(eager=True)
-    if materialised.count() <= max_rows:
+    if limit >= 0 and estimated_bytes(materialised, materialised.count()) <= limit:
         return F.broadcast(materialised)
     return materialised
 

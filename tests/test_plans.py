@@ -72,3 +72,15 @@ def test_scans_read_only_needed_columns(spark, folder):
     text = plan_text(jobs.city_cancellations(spark, folder))
     scan = [line for line in text.splitlines() if "/flights.parquet" in line][0]
     assert "actual_arrival" not in scan and "flight_no" not in scan
+
+
+def test_size_checked_broadcast(spark, folder):
+    from avialytics.operators.relational import broadcast_if_small, parse_bytes
+    assert parse_bytes("10485760b") == 10 * 1024 * 1024 == parse_bytes("10MB")
+    assert parse_bytes("-1") == -1 and parse_bytes("1g") == 1 << 30
+    ids = load_tables(spark, folder).flights.select("flight_id").limit(100)
+    hinted = broadcast_if_small(ids)
+    assert "BROADCAST" in hinted._jdf.queryExecution().analyzed().toString().upper()
+    plain = broadcast_if_small(ids, max_bytes=100 * 16 - 1)   # 100 rows of 8 + 8 bytes, one byte short
+    assert "BROADCAST" not in plain._jdf.queryExecution().analyzed().toString().upper()
+    assert plain.count() == 100
