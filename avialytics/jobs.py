@@ -86,10 +86,17 @@ def _work_subdir(spark: SparkSession, job: str, folder: str) -> str:
 
 def flight_economics_by_city(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the all-city economics partitioned by ``departure_city`` and return
-    the written table."""
+    the written table.
+
+    The ``rebalance`` hint gathers each city's rows into few tasks before the
+    write, so the file count stays near one per city instead of one per task and
+    city; adaptive execution splits a city holding a large share of the flights
+    over several tasks by the advisory partition size.
+    """
     result = economics.flight_economics_by_city(load_tables(spark, folder))
     target = out_dir or _work_subdir(spark, "economics_by_city", folder)
-    result.write.mode("overwrite").partitionBy("departure_city").parquet(target)
+    (result.hint("rebalance", "departure_city")
+     .write.mode("overwrite").partitionBy("departure_city").parquet(target))
     return spark.read.schema(result.schema).parquet(target).select(*result.columns)
 
 
