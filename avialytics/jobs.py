@@ -280,3 +280,11 @@ def first_departure_by_airport(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_per_aircraft_month(spark: SparkSession, folder: str) -> DataFrame:
     return operations.flights_per_aircraft_month(load_tables(spark, folder))
+
+
+def route_load_factor(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.route_load_factor(load_tables(spark, folder))
+
+
+def overbooked_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.overbooked_flights(load_tables(spark, folder))

@@ -333,3 +333,105 @@ SELECT aircraft_code, CAST(year(scheduled_departure) AS INTEGER) AS year,
   count(*) FILTER (WHERE status = 'Cancelled') AS cancelled
 FROM (SELECT DISTINCT * FROM flights) GROUP BY 1, 2, 3
 """
+
+
+def cabin_sizes(t: AirlineTables) -> DataFrame:
+    """Seats per aircraft code and fare class in the seat maps."""
+    return t.seats.groupBy("aircraft_code", "fare_conditions").agg(F.count(F.lit(1)).alias("_seats"))
+
+
+def legs_per_flight_class(t: AirlineTables) -> DataFrame:
+    """Distinct sold legs per flight and fare class; partial aggregation keeps a
+    flight carrying a large share of all legs at one row per task."""
+    return unique_legs(t.ticket_flights).groupBy("flight_id", "fare_conditions").agg(
+        F.count(F.lit(1)).alias("_sold"))
+
+
+def route_load_factor(t: AirlineTables, exclude_status: str = "Cancelled") -> DataFrame:
+    """Seats offered and legs sold per directed route and fare class over every
+    flight whose status is not ``exclude_status``, any date.
+
+    ``flights`` counts the flights whose aircraft offers the class and
+    ``seats_offered`` their seats of it; ``legs_sold`` counts distinct sold legs
+    of the class on the route's flights, so a leg sold in a class the aircraft
+    lacks still counts (with no seats offered).  ``load_factor`` is
+    ``legs_sold / seats_offered``, null when nothing was offered and above 1 when
+    a class was oversold.
+
+    Both sides are reduced to one row per route and class before they meet, so
+    the final full join is small.
+    """
+    route = ["departure_airport", "arrival_airport"]
+    flights = unique_flights(t.flights.where(F.col("status") != exclude_status),
+                             ["flight_id", *route, "aircraft_code"])
+    offered = (flights.join(cabin_sizes(t), "aircraft_code")
+               .groupBy(*route, "fare_conditions")
+               .agg(F.count(F.lit(1)).alias("flights"), F.sum("_seats").alias("seats_offered")))
+    sold = (legs_per_flight_class(t).join(flights.select("flight_id", *route), "flight_id")
+            .groupBy(*route, "fare_conditions").agg(F.sum("_sold").alias("legs_sold")))
+    keys = [*route, "fare_conditions"]
+    sold = sold.select(*[F.col(k).alias(f"_sold_{k}") for k in keys], "legs_sold")
+    same = [F.col(k).eqNullSafe(F.col(f"_sold_{k}")) for k in keys]
+    both = offered.join(sold, same[0] & same[1] & same[2], "full")
+    seats = F.coalesce(F.col("seats_offered"), F.lit(0)).cast("bigint")
+    legs = F.coalesce(F.col("legs_sold"), F.lit(0)).cast("bigint")
+    return both.select(
+        *[F.coalesce(F.col(k), F.col(f"_sold_{k}")).alias(k) for k in keys],
+        F.coalesce(F.col("flights"), F.lit(0)).cast("bigint").alias("flights"),
+        seats.alias("seats_offered"), legs.alias("legs_sold"),
+        F.when(seats > 0, legs / seats).alias("load_factor"))
+
+
+# DuckDB statement of the same result, over the tables as views.
+ROUTE_LOAD_FACTOR_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, departure_airport, arrival_airport, aircraft_code
+           FROM flights WHERE status <> 'Cancelled'),
+cabins AS (SELECT aircraft_code, fare_conditions, count(*) AS n FROM seats GROUP BY 1, 2),
+offered AS (SELECT f.departure_airport, f.arrival_airport, c.fare_conditions,
+                   count(*) AS flights, sum(c.n) AS seats_offered
+            FROM f JOIN cabins c ON c.aircraft_code = f.aircraft_code GROUP BY 1, 2, 3),
+sold AS (SELECT f.departure_airport, f.arrival_airport, l.fare_conditions, count(*) AS legs_sold
+         FROM (SELECT DISTINCT * FROM ticket_flights) l JOIN f ON f.flight_id = l.flight_id GROUP BY 1, 2, 3)
+SELECT coalesce(o.departure_airport, s.departure_airport) AS departure_airport,
+  coalesce(o.arrival_airport, s.arrival_airport) AS arrival_airport,
+  coalesce(o.fare_conditions, s.fare_conditions) AS fare_conditions,
+  coalesce(o.flights, 0) AS flights, CAST(coalesce(o.seats_offered, 0) AS BIGINT) AS seats_offered,
+  coalesce(s.legs_sold, 0) AS legs_sold,
+  CAST(coalesce(s.legs_sold, 0) AS DOUBLE) / nullif(coalesce(o.seats_offered, 0), 0) AS load_factor
+FROM offered o FULL JOIN sold s
+  ON o.departure_airport IS NOT DISTINCT FROM s.departure_airport
+ AND o.arrival_airport IS NOT DISTINCT FROM s.arrival_airport
+ AND o.fare_conditions IS NOT DISTINCT FROM s.fare_conditions
+"""
+
+
+def overbooked_flights(t: AirlineTables) -> DataFrame:
+    """Flights that sold more distinct legs in a fare class than their aircraft
+    has seats of that class, any status or date.
+
+    Only flights whose aircraft has a seat map are judged; a class missing from
+    the map counts as 0 seats, so any leg sold in it is an overbooking.
+    """
+    mapped = t.seats.select("aircraft_code").distinct()
+    flights = unique_flights(t.flights, ["flight_id", "aircraft_code"]).join(
+        mapped, "aircraft_code", "left_semi")
+    joined = (legs_per_flight_class(t).join(flights, "flight_id")
+              .join(cabin_sizes(t), ["aircraft_code", "fare_conditions"], "left"))
+    seats = F.coalesce(F.col("_seats"), F.lit(0)).cast("bigint")
+    return joined.where(F.col("_sold") > seats).select(
+        "flight_id", "aircraft_code", "fare_conditions",
+        F.col("_sold").alias("legs_sold"), seats.alias("seats"))
+
+
+# DuckDB statement of the same result, over the tables as views.
+OVERBOOKED_FLIGHTS_SQL = """
+WITH cabins AS (SELECT aircraft_code, fare_conditions, count(*) AS n FROM seats GROUP BY 1, 2),
+f AS (SELECT DISTINCT flight_id, aircraft_code FROM flights
+      WHERE aircraft_code IN (SELECT aircraft_code FROM seats)),
+sold AS (SELECT flight_id, fare_conditions, count(*) AS legs_sold
+         FROM (SELECT DISTINCT * FROM ticket_flights) GROUP BY 1, 2)
+SELECT s.flight_id, f.aircraft_code, s.fare_conditions, s.legs_sold, CAST(coalesce(c.n, 0) AS BIGINT) AS seats
+FROM sold s JOIN f ON f.flight_id = s.flight_id
+LEFT JOIN cabins c ON c.aircraft_code = f.aircraft_code AND c.fare_conditions = s.fare_conditions
+WHERE s.legs_sold > coalesce(c.n, 0)
+"""

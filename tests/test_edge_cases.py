@@ -214,3 +214,21 @@ def test_passenger_seats_need_a_sold_leg(spark):
     assert got == [("0001", 1, "1A")]
     conflicts = [(r.flight_id, r.seat_no, r.passes) for r in quality.seat_conflicts(t).collect()]
     assert conflicts == [(1, "1A", 2)]
+
+
+def test_load_factor_and_overbooking(spark):
+    flights = [flight(1, "AAA", "BBB", "Arrived", "SU9"), flight(2, "AAA", "BBB", "Cancelled", "SU9"),
+               flight(3, "AAA", "BBB", "Scheduled", "XF1")]                  # XF1 has no seat map
+    legs = [leg(f"b{i}", 1, "Business", 500) for i in range(13)] + [
+        leg("e1", 1, "Economy", 100), leg("e1", 1, "Economy", 100),         # repeated leg
+        leg("c1", 1, "Comfort", 300),                                        # class SU9 lacks
+        leg("x1", 2, "Economy", 100), leg("y1", 3, "Economy", 100)]
+    t = tables(spark, **anapa_world(spark, flights, legs))
+    rows = {r.fare_conditions: (r.flights, r.seats_offered, r.legs_sold, r.load_factor)
+            for r in operations.route_load_factor(t).collect()}
+    assert rows["Business"][:3] == (1, 12, 13) and rows["Business"][3] == pytest.approx(13 / 12)
+    assert rows["Economy"][:3] == (1, 88, 2) and rows["Economy"][3] == pytest.approx(2 / 88)
+    assert rows["Comfort"] == (0, 0, 1, None)
+    over = {(r.flight_id, r.fare_conditions, r.legs_sold, r.seats)
+            for r in operations.overbooked_flights(t).collect()}
+    assert over == {(1, "Business", 13, 12), (1, "Comfort", 1, 0)}
