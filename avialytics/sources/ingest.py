@@ -71,7 +71,7 @@ def ingest_airline_tables(spark: SparkSession, source_dir: str, out_dir: str) ->
     """
     if os.path.abspath(source_dir.rstrip("/")) == os.path.abspath(out_dir.rstrip("/")):
         raise ValueError("out_dir must differ from source_dir")
-    raw_tables = {name: read_table(spark, source_dir, name) for name in TABLE_NAMES}
+    raw_tables = {name: read_table(spark, source_dir, name, recheck=True) for name in TABLE_NAMES}
 
     def write(name: str) -> None:
         (tag_rows(raw_tables[name], KEYS[name]).write.mode("overwrite")
