@@ -8,7 +8,8 @@ For each table the job
 3. quarantines every remaining row whose key is null or shared with a different
    row, since neither copy can be trusted;
 4. writes kept and quarantined rows in one pass to ``{out_dir}/{table}``,
-   partitioned by ``ingest_status`` (``kept`` / ``quarantined``).
+   partitioned by ``ingest_status`` (``kept`` / ``quarantined``), each task's
+   rows sorted by the table's range or join column (:data:`SORT_COLUMNS`).
 
 Clean tables are read back with :func:`clean_tables`.  Dangling references are
 kept; the orphan report lists them.  Writes replace the table folders, so a rerun
@@ -58,6 +59,22 @@ def tag_rows(raw: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return tagged.select(*raw.columns, status.alias(STATUS))
 
 
+# Column each clean table is sorted by within its files: the column later jobs
+# filter on by range (flight times, booking dates) or join on (flight and ticket
+# keys), so Parquet row-group statistics can skip data and equal values compress
+# together.
+SORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "airports": ("airport_code",),
+    "aircrafts": ("aircraft_code",),
+    "seats": ("aircraft_code", "seat_no"),
+    "flights": ("scheduled_departure", "flight_id"),
+    "bookings": ("book_date",),
+    "tickets": ("book_ref", "ticket_no"),
+    "ticket_flights": ("flight_id", "ticket_no"),
+    "boarding_passes": ("flight_id", "ticket_no"),
+}
+
+
 def table_dir(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
@@ -74,8 +91,11 @@ def ingest_airline_tables(spark: SparkSession, source_dir: str, out_dir: str) ->
     raw_tables = {name: read_table(spark, source_dir, name, recheck=True) for name in TABLE_NAMES}
 
     def write(name: str) -> None:
-        (tag_rows(raw_tables[name], KEYS[name]).write.mode("overwrite")
-         .partitionBy(STATUS).parquet(table_dir(out_dir, name)))
+        # Sorting each task's rows by status first satisfies the partitioned
+        # writer's own ordering, so no second sort is added; no rows move between
+        # tasks, so a key holding many rows costs no skew here.
+        tagged = tag_rows(raw_tables[name], KEYS[name]).sortWithinPartitions(STATUS, *SORT_COLUMNS[name])
+        tagged.write.mode("overwrite").partitionBy(STATUS).parquet(table_dir(out_dir, name))
 
     # The eight writes are independent jobs; submitting them together lets the
     # small dimension tables run beside the large fact tables instead of after them.
