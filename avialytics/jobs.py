@@ -75,6 +75,10 @@ def flight_margin(spark: SparkSession, folder: str) -> DataFrame:
     return economics.flight_margin(load_tables(spark, folder))
 
 
+def route_economics(spark: SparkSession, folder: str) -> DataFrame:
+    return economics.route_economics(load_tables(spark, folder))
+
+
 def flight_economics_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return economics.flight_economics_dropped(load_tables(spark, folder))
 

@@ -110,6 +110,12 @@ def test_flagship_revenue_fuel_and_drops(spark):
     assert m[1].margin == pytest.approx(900 - 97570.984, abs=1e-3)
     assert m[2].margin == pytest.approx(300 - 111980.569, abs=1e-3)
     assert (str(m[3].takings), m[3].fuel_r_plan, m[3].margin) == ("900.00", 0.0, 900.0)  # Comfort counts
+    routes = economics.route_economics(t).collect()
+    assert [(r.departure_city, r.arrival_city) for r in routes] == [("Anapa", "Moscow"), ("Anapa", "Omsk")]
+    moscow = routes[0]
+    assert (moscow.flights, moscow.legs_sold, moscow.seats_flown, str(moscow.takings)) == (2, 4, 230, "1200.00")
+    assert moscow.margin == pytest.approx(1200 - 97570.984 - 111980.569, abs=1e-3)
+    assert moscow.load_factor == pytest.approx(4 / 230)
 
 
 def test_two_winters(spark):
