@@ -1,9 +1,10 @@
 """Relational building blocks.
 
-All are lazy DataFrame transformations.  None hints a join strategy: the
-dimension sides (a city's airports, the aircraft models, seat-map totals) are tiny
-and Spark broadcasts them after checking their size, while fact-to-fact joins stay
-shuffled and adaptive execution splits skewed keys.
+All are lazy DataFrame transformations except :func:`broadcast_if_small`, which
+materialises a filtered side in the checkpoint folder to measure it.  Only that
+function hints a join strategy.  Dimension sides (a city's airports, the aircraft
+models, seat-map totals) are tiny, and Spark broadcasts them after checking their
+size.  Fact-to-fact joins stay shuffled, and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
