@@ -98,12 +98,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     cuts its lineage, and counting it gives an exact row count; the size bound
     is that count times the row width.  Above the bound the plain checkpointed
     DataFrame is returned and Spark picks a shuffled join.
+
+    In a session with no checkpoint folder the side is counted as it is, and the
+    join recomputes it (a filtered scan), rather than writing anywhere local.
     """
     limit = broadcast_threshold(df) if max_bytes is None else max_bytes
-    materialised = df.checkpoint(eager=True)
-    if limit >= 0 and estimated_bytes(materialised, materialised.count()) <= limit:
-        return F.broadcast(materialised)
-    return materialised
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
+    if limit >= 0 and estimated_bytes(df, df.count()) <= limit:
+        return F.broadcast(df)
+    return df
 
 
 def city_airport_codes(airports: DataFrame, city: str, alias: str = "airport_code") -> DataFrame:

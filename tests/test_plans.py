@@ -84,3 +84,13 @@ def test_size_checked_broadcast(spark, folder):
     plain = broadcast_if_small(ids, max_bytes=100 * 16 - 1)   # 100 rows of 8 + 8 bytes, one byte short
     assert "BROADCAST" not in plain._jdf.queryExecution().analyzed().toString().upper()
     assert plain.count() == 100
+
+
+def test_size_check_without_a_checkpoint_folder(spark, folder, monkeypatch):
+    from avialytics.operators.relational import broadcast_if_small
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    ids = load_tables(spark, folder).flights.select("flight_id").limit(100)
+    hinted = broadcast_if_small(ids)
+    analyzed = hinted._jdf.queryExecution().analyzed().toString()
+    assert "BROADCAST" in analyzed.upper() and "LogicalRDD" not in analyzed
+    assert hinted.count() == 100
