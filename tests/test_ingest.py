@@ -82,3 +82,14 @@ def test_recheck_catches_a_table_that_changed_shape(spark, tmp_path):
         read_table(spark, str(folder), "aircrafts", recheck=True)
     with pytest.raises(SchemaMismatch):
         ingest.ingest_airline_tables(spark, str(folder), str(tmp_path / "clean"))
+
+
+def test_jobs_on_clean_tables_equal_jobs_on_raw(spark, data_root, tmp_path):
+    from avialytics.plans import economics, operations
+    from tests.compare import rows_of
+    source = str(data_root / "sf0.01")
+    stats = {r.table_name: r for r in ingest.ingest_airline_tables(spark, source, str(tmp_path)).collect()}
+    assert all(r.rows_quarantined == 0 for r in stats.values())   # repeats here are exact copies
+    raw, clean = load_tables(spark, source), ingest.clean_tables(spark, str(tmp_path))
+    for plan in (economics.flight_economics, operations.route_load_factor, operations.seats_by_model_class):
+        assert rows_of(plan(clean).collect()) == rows_of(plan(raw).collect())
