@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from avialytics.llm import exact_dedup, line_dedup, mixing, packing, top_k, warc
+from avialytics.llm import context_tree, exact_dedup, line_dedup, mixing, packing, top_k, warc
 from avialytics.llm.columns import word_count
 from avialytics.session import shared_work_dir
 
@@ -75,3 +75,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"),
                                word_count(), F.col("place") % 3 + 1)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likelihood under a byte model and a word model that learn from four
+    fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = context_tree.text_likelihoods(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
