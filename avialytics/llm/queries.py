@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from avialytics.llm import context_tree, exact_dedup, line_dedup, mixing, packing, top_k, warc
+from avialytics.llm import context_tree, exact_dedup, line_dedup, main_text, mixing, packing, quality, top_k, warc
 from avialytics.llm.columns import word_count
+from avialytics.llm.labelled_pages import labelled_pages
 from avialytics.session import shared_work_dir
 
 
@@ -84,3 +85,22 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = context_tree.text_likelihoods(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def _trusted(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the text labelled as good, and whether it
+    is kept."""
+    rated = quality.rate_quality(_table(spark, folder, "documents").select("doc_id", "lang", "text"),
+                                 _trusted(spark, folder))
+    return rated.select("doc_id", "lang", "perplexity", "threshold", "kept")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    labeller = main_text.BlockLabeller.train(labelled_pages())
+    extracted = main_text.extract_main_text(_table(spark, folder, "pages"), labeller)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
