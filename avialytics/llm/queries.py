@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from avialytics.llm import context_tree, exact_dedup, line_dedup, main_text, mixing, packing, quality, top_k, warc
+from avialytics.llm import context_tree, exact_dedup, jaccard, line_dedup, main_text, mixing, packing, quality, top_k, warc
 from avialytics.llm.columns import word_count
 from avialytics.llm.labelled_pages import labelled_pages
 from avialytics.session import shared_work_dir
@@ -87,7 +87,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
                          "base_score", "score")
 
 
-def _trusted(spark: SparkSession, folder: str) -> DataFrame:
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "labels").where("quality = 1").select("doc_id")
 
 
@@ -95,7 +95,7 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of the text labelled as good, and whether it
     is kept."""
     rated = quality.rate_quality(_table(spark, folder, "documents").select("doc_id", "lang", "text"),
-                                 _trusted(spark, folder))
+                                 trusted_documents(spark, folder))
     return rated.select("doc_id", "lang", "perplexity", "threshold", "kept")
 
 
@@ -104,3 +104,10 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     labeller = main_text.BlockLabeller.train(labelled_pages())
     extracted = main_text.extract_main_text(_table(spark, folder, "pages"), labeller)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share nine tenths of their word triples."""
+    grouped = jaccard.similar_documents(_table(spark, folder, "documents").select("doc_id", "text"),
+                                        words=3, percent=90)
+    return grouped.withColumnRenamed("n_ngrams", "n_shingles")
