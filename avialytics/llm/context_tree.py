@@ -24,45 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from avialytics.llm.blocks import (ROWS, as_table, by_shard, packed_row, text_columns, text_row, unpacked_keys,
+                                   unpacked_numbers)
 from avialytics.llm.byte_grams import Table, gram_counts, grams, tally
 from avialytics.llm.columns import saved, text_or_empty, utf8_rows
 
-_ROWS = "block long, part string, shard int, keys binary, numbers binary"
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
-_NAMES = ["block", "part", "shard", "keys", "numbers"]
-_KINDS = [pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.binary()]
 _TOP = "last int, node int, zeros double, ones double, weighted double"
 _END_WORD = b"\n"
 
 
-def _table(rows: list[tuple]) -> pa.Table:
-    columns = zip(*rows) if rows else [[]] * 5
-    return pa.table([pa.array(*pair) for pair in zip(columns, _KINDS)], names=_NAMES)
-
-
-def _row(block: int, part: str, shard: int, keys: np.ndarray, numbers: np.ndarray) -> tuple:
-    """Sorted keys as compressed differences, with their compressed numbers."""
-    return (block, part, shard, zstandard.compress(np.diff(keys, prepend=np.uint64(0)).tobytes(), 1),
-            zstandard.compress(numbers.tobytes(), 1))
-
-
-def _keys(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.cumsum(np.frombuffer(zstandard.decompress(value), np.uint64), dtype=np.uint64)
-            for value in column.to_pylist()]
-
-
-def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(zstandard.decompress(value), kind) for value in column.to_pylist()]
-
-
-def _by_shard(part: str, block: int, shards: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> list[tuple]:
-    """A row for each shard, from keys in ascending order."""
-    order = np.argsort(shards, kind="stable")
-    cuts = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-1))
-    return [_row(block, part, int(shards[order[a]]), keys[order[a:b]], numbers[order[a:b]])
-            for a, b in zip(cuts[:-1], cuts[1:])]
-
-
 def _ending(packed: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each gram, by the last two bytes of its context."""
     pair = (packed >> np.uint64(8)) & np.uint64(0xFFFF)
@@ -86,18 +57,14 @@ def _blocks(depth: int, shards: int, block_bytes: int):
         words = _word_counts(inside)
         words.update(dict.fromkeys(_word_counts([t for t, used in zip(texts, trained) if not used]), 0))
         keys, counts = tally([_word_keys(list(words))], [np.fromiter(words.values(), np.int64, len(words))])
-        rows = _by_shard("word", number, (keys % np.uint64(shards)).astype(np.int64), keys, counts)
+        rows = by_shard("word", number, (keys % np.uint64(shards)).astype(np.int64), keys, counts)
         known, seen = gram_counts(inside, depth)
         other, _ = gram_counts([text for text, used in zip(texts, trained) if not used], depth)
         packed, seen = tally([known, other], [seen, np.zeros(len(other), np.int64)])
-        rows += _by_shard("gram", number, _ending(packed, shards), packed, seen)
-        own = pa.record_batch([pa.array(docs, pa.int64()), pa.array(texts, pa.binary()), pa.array(trained)],
-                              names=["doc_id", "text", "trained"])
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write(own)
-        rows.append((number, "text", 0, sink.getvalue().to_pybytes(), None))
-        return _table(rows).combine_chunks().to_batches()[0]
+        rows += by_shard("gram", number, _ending(packed, shards), packed, seen)
+        rows.append(text_row(number, {"doc_id": pa.array(docs, pa.int64()), "text": pa.array(texts, pa.binary()),
+                                      "trained": pa.array(trained)}))
+        return as_table(rows).combine_chunks().to_batches()[0]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -120,16 +87,16 @@ def _blocks(depth: int, shards: int, block_bytes: int):
 def _word_totals(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
     """Training counts of one shard's words over all blocks, for each block's own words; and a
     row under block -1 with the shard's number of training tokens and distinct words."""
-    keys, counts = _keys(parts["keys"]), _numbers(parts["numbers"], np.int64)
+    keys, counts = unpacked_keys(parts["keys"]), unpacked_numbers(parts["numbers"], np.int64)
     distinct, totals = tally(keys, counts)
-    rows = [_row(-1, "word", 0, keys[0][:0], np.array([totals.sum(), np.count_nonzero(totals)]))]
+    rows = [packed_row(-1, "word", 0, keys[0][:0], np.array([totals.sum(), np.count_nonzero(totals)]))]
     for block, own in zip(parts["block"].to_pylist(), keys):
-        rows.append(_row(block, "word", 0, own, totals[np.searchsorted(distinct, own)]))
-    return _table(rows)
+        rows.append(packed_row(block, "word", 0, own, totals[np.searchsorted(distinct, own)]))
+    return as_table(rows)
 
 
 def _gram_totals(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-    return _table([_row(0, "gram", key[0].as_py(), *tally(_keys(parts["keys"]), _numbers(parts["numbers"], np.int64)))])
+    return as_table([packed_row(0, "gram", key[0].as_py(), *tally(unpacked_keys(parts["keys"]), unpacked_numbers(parts["numbers"], np.int64)))])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -198,7 +165,7 @@ def _tops(depth: int):
     """Of every bit decision after each two last bytes: the counts and the weighted log
     probability, as the shorter contexts need them."""
     def top(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-        packed, counts = _keys(parts["keys"])[0], _numbers(parts["numbers"], np.int64)[0]
+        packed, counts = unpacked_keys(parts["keys"])[0], unpacked_numbers(parts["numbers"], np.int64)[0]
         columns = []
         for bit in range(8):
             trees = BitTrees(packed, counts, depth, bit, first=2)
@@ -236,34 +203,33 @@ def _likelihoods(depth: int, upper):
     """Log10 probability of each gram's last byte after the bytes before it."""
     def rate(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
         share, rest = upper.value
-        packed, counts = _keys(parts["keys"])[0], _numbers(parts["numbers"], np.int64)[0]
+        packed, counts = unpacked_keys(parts["keys"])[0], unpacked_numbers(parts["numbers"], np.int64)[0]
         total = np.zeros(len(packed))
         for bit in range(8):
             trees = BitTrees(packed, counts, depth, bit, first=2)
             last, known = _last_byte(trees, depth)
             at = last, (1 << bit) + known, trees.ones.astype(np.int64)
             total[trees.order] += np.log10(share[at] + rest[at] * trees.likelihood())
-        return _table([_row(0, "gram", key[0].as_py(), packed, total.astype(np.float32))])
+        return as_table([packed_row(0, "gram", key[0].as_py(), packed, total.astype(np.float32))])
     return rate
 
 
 def _answers(key: tuple[pa.Scalar, ...], asked: pa.Table, model: pa.Table) -> pa.Table:
     if not asked.num_rows:
-        return _table([])
-    known, rated = _keys(model["keys"])[0], _numbers(model["numbers"], np.float32)[0]
-    return _table([_row(block, "gram", 0, own, rated[np.searchsorted(known, own)])
-                   for block, own in zip(asked["block"].to_pylist(), _keys(asked["keys"]))])
+        return as_table([])
+    known, rated = unpacked_keys(model["keys"])[0], unpacked_numbers(model["numbers"], np.float32)[0]
+    return as_table([packed_row(block, "gram", 0, own, rated[np.searchsorted(known, own)])
+                   for block, own in zip(asked["block"].to_pylist(), unpacked_keys(asked["keys"]))])
 
 
 def _score(depth: int, tokens: int, distinct: int):
     def score(key: tuple[pa.Scalar, ...], text: pa.Table, answers: pa.Table) -> pa.Table:
-        with pa.ipc.open_stream(text["keys"][0].as_py()) as reader:
-            docs = reader.read_all()
+        docs = text_columns(text)
         texts = docs["text"].to_pylist()
 
         def answered(part: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
             own = answers.filter(pa.compute.equal(answers["part"], part))
-            keys, values = np.concatenate(_keys(own["keys"])), np.concatenate(_numbers(own["numbers"], kind))
+            keys, values = np.concatenate(unpacked_keys(own["keys"])), np.concatenate(unpacked_numbers(own["numbers"], kind))
             order = np.argsort(keys)
             return keys[order], values[order]
 
@@ -306,22 +272,22 @@ def text_likelihoods(documents: DataFrame, trained: Column, depth: int = 5, bloc
     shards = max(8, math.ceil(size / block_bytes))
     # Blocks that meet in one task, so that an n-gram ending common to all is split up.
     groups = math.ceil(math.sqrt(size / block_bytes))
-    blocks = saved(texts.mapInArrow(_blocks(depth, shards, block_bytes), _ROWS))
+    blocks = saved(texts.mapInArrow(_blocks(depth, shards, block_bytes), ROWS))
 
-    words = saved(blocks.where("part = 'word'").groupBy("shard").applyInArrow(_word_totals, _ROWS))
+    words = saved(blocks.where("part = 'word'").groupBy("shard").applyInArrow(_word_totals, ROWS))
     totals = [np.frombuffer(zstandard.decompress(row.numbers), np.int64)
               for row in words.where("block = -1").select("numbers").collect()]
     tokens, distinct = np.sum(totals, axis=0).tolist() if totals else (0, 0)
 
     asked = blocks.where("part = 'gram'").withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
-    counted = saved(asked.groupBy("shard", "group").applyInArrow(_gram_totals, _ROWS)
-                    .groupBy("shard").applyInArrow(_gram_totals, _ROWS))
+    counted = saved(asked.groupBy("shard", "group").applyInArrow(_gram_totals, ROWS)
+                    .groupBy("shard").applyInArrow(_gram_totals, ROWS))
     tops = (counted.groupBy("shard").applyInArrow(_tops(depth), _TOP).groupBy("last", "node")
             .agg(*[F.sum(name).alias(name) for name in ("zeros", "ones", "weighted")]).collect())
     upper = documents.sparkSession.sparkContext.broadcast(_upper_levels(tops))
-    model = (counted.groupBy("shard").applyInArrow(_likelihoods(depth, upper), _ROWS)
+    model = (counted.groupBy("shard").applyInArrow(_likelihoods(depth, upper), ROWS)
              .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))))
-    rated = asked.groupBy("shard", "group").cogroup(model.groupBy("shard", "group")).applyInArrow(_answers, _ROWS)
+    rated = asked.groupBy("shard", "group").cogroup(model.groupBy("shard", "group")).applyInArrow(_answers, ROWS)
 
     answers = words.where("block >= 0").unionByName(rated)
     scored = (blocks.where("part = 'text'").groupBy("block").cogroup(answers.groupBy("block"))

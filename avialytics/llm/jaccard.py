@@ -7,14 +7,17 @@ its transpose.  Only blocks of that product that can hold a similar pair are com
 * Two sets that are similar enough share one of their few rarest n-grams (so many that the
   rest can't make up the overlap they need), so each such n-gram shared by several documents
   names a group, and groups with the same members count once.
+* Groups that overlap are joined while the result stays small.
 * A group is cut into tiles of bounded size.  A task multiplies the incidence rows of two
   tiles, a range of n-grams at a time, and adds up the overlaps.  Pairs below the overlap that
   their sizes call for are discarded.  Of the rest, a tile returns just enough links to keep
   its connected documents together, so a large group of near copies gives a link for each
   document, not for each pair.
 
-How common an n-gram is only sets the order in which rare ones are chosen.  It is estimated from
-n-grams frequent within a task, and the result doesn't depend on it.
+How many documents hold an n-gram is counted for a part of all hash values, several times as many
+as a document needs rare ones; n-grams outside it are chosen last.  Most documents have enough
+n-grams of their own in that part, and are done.  The order is the same for all documents, so the
+part's size changes the work and not the result.
 """
 
 import math
@@ -23,17 +26,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avialytics.llm.columns import as_lists, flat_lists, saved, text_or_empty, utf8_rows
+from avialytics.llm.blocks import (ROWS, as_table, by_shard, packed_row, text_columns, text_row, unpacked_keys,
+                                   unpacked_numbers)
+from avialytics.llm.byte_grams import tally
+from avialytics.llm.columns import as_lists, saved, text_or_empty, utf8_rows
 from avialytics.llm.components import connected_components
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# n-grams whose frequency the ordering knows, and n-grams multiplied at once.
-_FREQUENT, _COLUMNS = 1 << 18, 1 << 12
-_LOCALLY_FREQUENT = 16
+# n-grams multiplied at once.
+_COLUMNS = 1 << 12
 
 
 def ngram_set(text: bytes, words: int) -> np.ndarray:
@@ -41,53 +46,83 @@ def ngram_set(text: bytes, words: int) -> np.ndarray:
     A shorter text is one n-gram, a text without words none."""
     tokens = text.lower().split()
     if not tokens:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     width = min(words, len(tokens))
     mixed = np.full(len(tokens) - width + 1, width, np.uint64)
     for offset in range(width):
         mixed = (mixed ^ hashes[offset:len(tokens) - width + 1 + offset]) * _MIX
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed.view(np.int64))
+    return np.unique(mixed)
 
 
-def _frequent(words: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(words: int, known: np.uint64, shards: int, block_bytes: int):
+    """Blocks of documents, and how many of a block's documents hold each n-gram below ``known``."""
+    def block(docs: list, texts: list[bytes], number: int) -> pa.RecordBatch:
+        sets = [ngram_set(text, words) for text in texts]
+        held = np.sort(np.concatenate([own[:np.searchsorted(own, known)] for own in sets]))
+        starts = np.flatnonzero(np.r_[True, held[1:] != held[:-1]][:len(held)])
+        keys, times = held[starts], np.diff(np.r_[starts, len(held)])
+        rows = by_shard("ngram", number, (keys % np.uint64(shards)).astype(np.int64), keys, times)
+        rows.append(text_row(number, {"doc_id": pa.array(docs, pa.int64()), "text": pa.array(texts, pa.binary())}))
+        return as_table(rows).combine_chunks().to_batches()[0]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        docs, texts, held = [], [], 0
         for batch in batches:
-            sets = [ngram_set(text, words) for text in utf8_rows(batch.column(0))]
-            ngrams, times = np.unique(np.concatenate([np.zeros(0, np.int64), *sets]), return_counts=True)
-            common = times >= _LOCALLY_FREQUENT
-            yield pa.RecordBatch.from_arrays([pa.array(ngrams[common]), pa.array(times[common])], names=["ngram", "n"])
-    return count
+            for doc, text in zip(batch.column("doc_id").to_pylist(), utf8_rows(batch.column("text"))):
+                docs.append(doc)
+                texts.append(text)
+                held += len(text)
+                if held >= block_bytes:
+                    yield block(docs, texts, number)
+                    docs, texts, held, number = [], [], 0, number + 1
+        if docs:
+            yield block(docs, texts, number)
+    return split
 
 
-def _rarest(words: int, percent: int, frequent: Broadcast):
-    """For each document: its number of n-grams, a fingerprint of the set, and the rarest ones."""
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = frequent.value
-        for batch in batches:
-            sizes, prints, chosen = [], [], [np.zeros(0, np.int64)]
-            for text in utf8_rows(batch.column("text")):
-                own = ngram_set(text, words)
-                sizes.append(len(own))
-                prints.append(xxhash.xxh3_128_digest(own.tobytes()))
-                if len(known) and len(own):
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    own = own[np.argsort(np.where(known[at] == own, times[at], 0), kind="stable")]
-                chosen.append(own[:len(own) - -(-percent * len(own) // 100) + 1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 as_lists(np.concatenate(chosen), np.array([len(x) for x in chosen[1:]], np.int64), pa.int64())],
-                names=["doc_id", "n_ngrams", "print", "rarest"])
-    return choose
+def _shared_ngrams(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+    """For each block: those of its n-grams that several documents of the corpus hold, and how many."""
+    keys = unpacked_keys(parts["keys"])
+    distinct, totals = tally(keys, unpacked_numbers(parts["numbers"], np.int64))
+    distinct, totals = distinct[totals > 1], totals[totals > 1]
+    rows = []
+    for block, own in zip(parts["block"].to_pylist(), keys):
+        common, _, at = np.intersect1d(own, distinct, assume_unique=True, return_indices=True)
+        if len(common):
+            rows.append(packed_row(block, "ngram", 0, common, totals[at]))
+    return as_table(rows)
 
 
-def _sets(words: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [ngram_set(text, words).tobytes() for text in utf8_rows(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], names=["doc_id", "ngrams"])
-    return sets
+def _rarest(words: int, percent: int, known: np.uint64):
+    """For each document: its number of n-grams, a fingerprint of the set, those of its rarest
+    n-grams that others may hold, and the whole set if there are any."""
+    def choose(key: tuple[pa.Scalar, ...], text: pa.Table, answers: pa.Table) -> pa.Table:
+        shared, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if answers.num_rows:
+            shared = np.concatenate(unpacked_keys(answers["keys"]))
+            order = np.argsort(shared)
+            shared, times = shared[order], np.concatenate(unpacked_numbers(answers["numbers"], np.int64))[order]
+        docs = text_columns(text)
+        sizes, prints, chosen, sets = [], [], [np.zeros(0, np.uint64)], []
+        for value in docs["text"].to_pylist():
+            own = ngram_set(value, words)
+            holders = np.where(own < known, 1, np.iinfo(np.int64).max)
+            if len(shared):
+                at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
+                holders = np.where(shared[at] == own, times[at], holders)
+            rare = np.argsort(holders, kind="stable")[:len(own) - -(-percent * len(own) // 100) + 1]
+            rare = own[rare[holders[rare] > 1]]
+            sizes.append(len(own))
+            prints.append(xxhash.xxh3_128_digest(own.tobytes()))
+            chosen.append(rare)
+            sets.append(own.tobytes() if len(rare) else None)
+        rarest = as_lists(np.concatenate(chosen).view(np.int64), np.array([len(x) for x in chosen[1:]], np.int64), pa.int64())
+        return pa.table([docs["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), rarest,
+                         pa.array(sets, pa.binary())], names=["doc_id", "n_ngrams", "print", "rarest", "ngrams"])
+    return choose
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -132,7 +167,7 @@ def _links(percent: int):
         names = np.stack([rows[name].to_numpy() for name in ("bucket", "row_tile", "column_tile")])
         starts = np.flatnonzero(np.r_[True, (names[:, 1:] != names[:, :-1]).any(axis=0)])
         docs, own_tile = rows["doc_id"].to_numpy(), rows["tile"].to_numpy()
-        sets = [np.frombuffer(value, np.int64) for value in rows["ngrams"].to_pylist()]
+        sets = [np.frombuffer(value, np.uint64) for value in rows["ngrams"].to_pylist()]
         left, right = [], []
         for a, b in zip(starts, np.r_[starts[1:], len(docs)]):
             order = a + np.argsort(own_tile[a:b], kind="stable")
@@ -159,7 +194,8 @@ def _links(percent: int):
     return tiles
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, tile_rows: int = 512) -> DataFrame:
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, tile_rows: int = 512, joint_rows: int = 8192,
+                      block_bytes: int = 1 << 25) -> DataFrame:
     """Groups documents linked by a similarity of at least ``percent`` / 100.
 
     Words are separated by ASCII white space and compared with A-Z lower-cased.  A document's set
@@ -172,18 +208,21 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, t
     Returns one row per document: ``doc_id``, ``n_ngrams`` and ``component_id``, the smallest
     ``doc_id`` of its group.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    common = (texts.select("text").mapInArrow(_frequent(words), "ngram long, n long").groupBy("ngram")
-              .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ngram").limit(_FREQUENT).toArrow().sort_by("ngram"))
-    frequent = spark.sparkContext.broadcast((common["ngram"].to_numpy(), common["n"].to_numpy()))
-    rows = saved(texts.mapInArrow(_rarest(words, percent, frequent),
-                                  "doc_id long, n_ngrams long, print binary, rarest array<long>"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 1
+    shards = max(8, math.ceil(size / block_bytes))
+    known = np.uint64(min(0.9, 3 * (100 - percent) / 100) * 2.0 ** 64)
+    blocks = saved(texts.mapInArrow(_split(words, known, shards, block_bytes), ROWS))
+    answers = blocks.where("part = 'ngram'").groupBy("shard").applyInArrow(_shared_ngrams, ROWS)
+    rows = saved(blocks.where("part = 'text'").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _rarest(words, percent, known),
+        "doc_id long, n_ngrams long, print binary, rarest array<long>, ngrams binary"))
 
     # Equal sets are one row of the matrix, under their smallest id.
     equal = rows.where("n_ngrams > 0 and doc_id is not null")
     classes = saved(equal.groupBy("print", "n_ngrams").agg(F.min("doc_id").alias("doc_id")))
-    rarest = (rows.join(classes.select("doc_id", "print"), ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id"])
+    rarest = (rows.where("ngrams is not null").select("doc_id", "print", "rarest")
+              .join(classes.select("doc_id", "print"), ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id"])
               .select("doc_id", F.explode("rarest").alias("ngram")))
     shared = (rarest.groupBy("ngram").agg(F.count(F.lit(1)).alias("members"),
                                           F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("list"))
@@ -191,17 +230,26 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, t
     buckets = saved(rarest.join(shared.select("ngram", "members"), "ngram")
                     .select(F.col("ngram").alias("bucket"), "doc_id", "members"))
 
+    # Groups that overlap are worked on as one while that is small enough, so that a document
+    # whose many rare n-grams name as many groups is sent once.
+    first = buckets.groupBy("bucket").agg(F.min("doc_id").alias("left"))
+    whole = connected_components(buckets.join(first, "bucket").select("left", F.col("doc_id").alias("right")))
+    small = (whole.join(whole.groupBy("component").agg(F.count(F.lit(1)).alias("joint")), "component")
+             .where(F.col("joint") <= joint_rows).select(F.col("node").alias("doc_id"), "component", "joint"))
+    buckets = saved(buckets.join(small, "doc_id", "left").select(
+        F.coalesce("component", "bucket").alias("bucket"), "doc_id", F.coalesce("joint", "members").alias("members"))
+        .distinct())
+
     tiles = F.ceil(F.col("members") / tile_rows)
     tile = F.pmod(F.xxhash64("doc_id", "bucket"), tiles)
     spread = (buckets.withColumn("tile", tile)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
               .select("bucket", "doc_id", "tile", F.least("tile", "other").alias("row_tile"),
                       F.greatest("tile", "other").alias("column_tile")))
+    sets = rows.where("ngrams is not null").select("doc_id", "ngrams").dropDuplicates(["doc_id"])
     cells = max(8, math.ceil(buckets.count() / 8192))
     cell = F.pmod(F.xxhash64("bucket", "row_tile", "column_tile"), F.lit(cells))
-    wanted = buckets.select("doc_id").distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, ngrams binary")
-    links = (spread.join(sets.dropDuplicates(["doc_id"]), "doc_id").withColumn("cell", cell)
+    links = (spread.join(sets, "doc_id").withColumn("cell", cell)
              .groupBy("cell").applyInArrow(_links(percent), "left long, right long"))
 
     grouped = connected_components(links).select(F.col("node").alias("doc_id"), "component")
