@@ -15,7 +15,7 @@ Layout:
 * ``plans``     the jobs themselves: flight economics, the operational questions,
   per-city breakdowns and data-quality reports;
 * ``jobs``      one ``(spark, path)`` entry per job, reading the tables under a folder;
-* ``streaming`` reserved for jobs over a live event feed (none needs one yet).
+* ``llm``       operators that prepare language-model training text; nothing else uses them.
 
 ``python -m avialytics JOB SOURCE_DIR OUT_DIR`` runs any job from the command line
 and writes its result.

@@ -54,7 +54,7 @@ def maker_pattern(makers: Sequence[str] = MAKERS) -> str:
     The greedy prefix backtracks from the end, so the alternative that starts last
     wins: 'Sukhoi Superjet 100LR (ex-Boeing lease)' is a Boeing by this rule.
     """
-    return "^.*(" + "|".join(escape_regex(m) for m in makers) + ")"
+    return "(?s)^.*(" + "|".join(escape_regex(m) for m in makers) + ")"
 
 
 def maker_of(model: Column, makers: Sequence[str] = MAKERS) -> Column:

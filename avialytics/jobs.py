@@ -9,13 +9,11 @@ explicit ``out_dir``.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from avialytics.plans import economics, operations, quality, questions, report
-from avialytics.session import shared_work_dir
+from avialytics.session import folder_digest, shared_work_dir
 from avialytics.sources import ingest
 from avialytics.sources.tables import load_tables
 
@@ -84,7 +82,7 @@ def flight_economics_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _work_subdir(spark: SparkSession, job: str, folder: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
+    digest = folder_digest(folder)
     return f"{shared_work_dir(spark)}/avialytics/{job}/{digest}"
 
 

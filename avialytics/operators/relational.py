@@ -4,7 +4,7 @@ All are lazy DataFrame transformations except :func:`broadcast_if_small`, which
 materialises a filtered side in the checkpoint folder to measure it.  Only that
 function hints a join strategy.  Dimension sides (a city's airports, the aircraft
 models, seat-map totals) are tiny, and Spark broadcasts them after checking their
-size.  Fact-to-fact joins stay shuffled, and adaptive execution splits skewed keys.
+size.  Facts with a very busy key are aggregated before a shuffled join.
 """
 
 from __future__ import annotations
@@ -87,6 +87,11 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The DataFrame of :func:`sized_side`, for joins that are safe either way."""
+    return sized_side(df, max_bytes)[0]
+
+
+def sized_side(df: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """``df`` checkpointed, and marked for broadcast when its estimated size is at
     most ``max_bytes`` (by default the session's broadcast threshold).
 
@@ -97,7 +102,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     checkpoint (reliable, in ``spark.checkpoint.dir``) computes the side once and
     cuts its lineage, and counting it gives an exact row count; the size bound
     is that count times the row width.  Above the bound the plain checkpointed
-    DataFrame is returned and Spark picks a shuffled join.
+    DataFrame is returned and Spark picks a shuffled join.  The second value says whether
+    it is broadcast: if not, a fact table with a very busy key must be aggregated before
+    it is joined.
 
     In a session with no checkpoint folder the side is counted as it is, and the
     join recomputes it (a filtered scan), rather than writing anywhere local.
@@ -106,8 +113,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     if df.sparkSession.sparkContext.getCheckpointDir():
         df = df.checkpoint(eager=True)
     if limit >= 0 and estimated_bytes(df, df.count()) <= limit:
-        return F.broadcast(df)
-    return df
+        return F.broadcast(df), True
+    return df, False
 
 
 def city_airport_codes(airports: DataFrame, city: str, alias: str = "airport_code") -> DataFrame:
@@ -136,7 +143,8 @@ def not_in(column: str | Column, keys: DataFrame) -> Column:
 
     A null among ``keys`` rejects every row, and a null ``column`` survives only
     when ``keys`` is empty.  Used as a filter, Spark plans it as a null-aware
-    broadcast anti join; ``keys`` must be one column.
+    broadcast anti join; ``keys`` must be one column.  The keys are
+    broadcast whatever their number, so it is only for small dimensions.
     """
     c = F.col(column) if isinstance(column, str) else column
     return ~c.isin(keys)

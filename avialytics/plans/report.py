@@ -49,7 +49,7 @@ def unit_questions_report(t: AirlineTables) -> DataFrame:
         answer = question(t)
         parts.append(answer.select(
             F.lit(name).alias("question"), F.lit(position).alias("position"),
-            F.to_json(F.struct(*[F.col(c) for c in answer.columns])).alias("answer")))
+            F.to_json(F.struct(*[F.col(c) for c in answer.columns]), {"ignoreNullFields": "false"}).alias("answer")))
     return reduce(DataFrame.unionByName, parts)
 
 

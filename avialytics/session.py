@@ -3,12 +3,14 @@
 Adaptive execution is the backbone of the join strategy: dimension tables
 (airports, aircraft models, seat maps) are joined by broadcast only when Spark
 measures them under ``spark.sql.adaptive.autoBroadcastJoinThreshold``; anything
-larger falls back to a shuffled join, and skewed shuffle partitions (one flight can
-carry a large share of all sold legs) are split by the skew-join rule.
+larger falls back to a shuffled join.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -57,3 +59,10 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return folder.rstrip("/")
+
+
+def folder_digest(folder: str) -> str:
+    """A short name for what is derived from ``folder``: the same from every working
+    directory for a URI, and for a plain path by its absolute form."""
+    plain = folder if ":/" in folder else os.path.abspath(folder)
+    return hashlib.sha1(plain.encode("utf-8")).hexdigest()[:12]

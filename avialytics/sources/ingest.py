@@ -26,7 +26,6 @@ shuffled join and splits skewed keys.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -34,7 +33,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avialytics.session import shared_work_dir
+from avialytics.session import folder_digest, shared_work_dir
 from pyspark.sql.types import StringType, StructField, StructType
 
 from avialytics.sources.schemas import KEYS, SCHEMAS, TABLE_NAMES
@@ -88,7 +87,7 @@ def ingest_airline_tables(spark: SparkSession, source_dir: str, out_dir: str) ->
     """
     if os.path.abspath(source_dir.rstrip("/")) == os.path.abspath(out_dir.rstrip("/")):
         raise ValueError("out_dir must differ from source_dir")
-    raw_tables = {name: read_table(spark, source_dir, name, recheck=True) for name in TABLE_NAMES}
+    raw_tables = {name: read_table(spark, source_dir, name) for name in TABLE_NAMES}
 
     def write(name: str) -> None:
         # Sorting each task's rows by status first satisfies the partitioned
@@ -134,5 +133,5 @@ def clean_tables(spark: SparkSession, out_dir: str) -> AirlineTables:
 def default_out_dir(spark: SparkSession, source_dir: str) -> str:
     """A folder for the clean tables of ``source_dir`` below the shared work folder
     (``spark.checkpoint.dir``), stable across reruns."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    digest = folder_digest(source_dir)
     return f"{shared_work_dir(spark)}/avialytics/ingest/{digest}"

@@ -15,25 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from avialytics.sources.schemas import SCHEMAS, TABLE_NAMES, check_schema
 
 
-# Paths whose file schema has been checked, per Spark application.
-_CHECKED: set[tuple[str, str]] = set()
-
-
-def read_table(spark: SparkSession, folder: str, name: str, recheck: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` and validate it against the declared schema.
 
-    The first read of a path in an application infers its schema from the Parquet
-    footers (a small Spark job) and checks it; later reads pass the declared
-    schema, which needs no job.  ``recheck`` forces the inference and check, for
-    jobs that must fail on a table whose files changed shape since.
+    The schema comes from the Parquet footers on every read (a small Spark job), so a
+    table that lost a column since an earlier read raises ``SchemaMismatch``.
     """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, path)
-    if recheck or key not in _CHECKED:
-        df = conform(name, spark.read.parquet(path))
-        _CHECKED.add(key)
-        return df
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return conform(name, spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def conform(name: str, df: DataFrame) -> DataFrame:

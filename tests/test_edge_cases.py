@@ -238,3 +238,34 @@ def test_load_factor_and_overbooking(spark):
     over = {(r.flight_id, r.fare_conditions, r.legs_sold, r.seats)
             for r in operations.overbooked_flights(t).collect()}
     assert over == {(1, "Business", 13, 12), (1, "Comfort", 1, 0)}
+
+
+def test_maker_after_a_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from avialytics.functions.fleet import maker_of
+    row = spark.createDataFrame([("Cargo\nBoeing 747",)], "model string").select(maker_of(F.col("model")).alias("m")).first()
+    assert row.m == "Boeing"
+
+
+def test_folder_digest_of_a_uri_ignores_the_working_directory(monkeypatch, tmp_path):
+    from avialytics.session import folder_digest
+    before = folder_digest("hdfs:///data/airline"), folder_digest("airline")
+    monkeypatch.chdir(tmp_path)
+    assert folder_digest("hdfs:///data/airline") == before[0] and folder_digest("airline") != before[1]
+
+
+def test_busy_flight_is_summed_before_a_shuffled_join(spark, data_root):
+    from avialytics.plans import economics
+    from avialytics.sources.tables import load_tables
+    t = load_tables(spark, str(data_root / "sf0.001"))
+    expected = {tuple(r) for r in economics.flight_revenue(t, "Moscow").collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        revenue = economics.flight_revenue(t, "Moscow")
+        plan = revenue._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in revenue.collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Above the scan of legs, each shuffle but those of summed rows hashes whole legs.
+    assert plan.index("SortMergeJoin") < plan.index("partial_count")

@@ -70,7 +70,7 @@ def test_wrong_type_fails_before_writing(spark, tmp_path):
     assert not (tmp_path / "clean").exists()
 
 
-def test_recheck_catches_a_table_that_changed_shape(spark, tmp_path):
+def test_next_read_catches_a_table_that_changed_shape(spark, tmp_path):
     from avialytics.sources.tables import read_table
     folder = tmp_path / "raw"
     for name in TABLE_NAMES:
@@ -79,7 +79,7 @@ def test_recheck_catches_a_table_that_changed_shape(spark, tmp_path):
     spark.createDataFrame([("A", "x")], "aircraft_code string, model string").write.mode(
         "overwrite").parquet(str(folder / "aircrafts.parquet"))
     with pytest.raises(SchemaMismatch, match="missing column range"):
-        read_table(spark, str(folder), "aircrafts", recheck=True)
+        read_table(spark, str(folder), "aircrafts")
     with pytest.raises(SchemaMismatch):
         ingest.ingest_airline_tables(spark, str(folder), str(tmp_path / "clean"))
 

@@ -36,8 +36,6 @@ def test_report_round_trips_every_question(spark, data_root, folder_name):
     names = [name for name, _ in report.QUESTIONS]
     for position, (name, question) in enumerate(report.QUESTIONS, start=1):
         expected = [row.asDict() for row in question(t).collect()]
-        # to_json leaves out null fields, so compare on the fields that are present
-        expected = [{k: v for k, v in d.items() if v is not None} for d in expected]
         assert _bag(by_question.get(name, [])) == _bag(expected), name
         if expected:
             assert positions[name] == position
