@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from avialytics.plans import economics, operations, quality, questions, report
+from avialytics.plans import economics, operations, quality, questions, report, travel
 from avialytics.session import folder_digest, shared_work_dir
 from avialytics.sources import ingest
 from avialytics.sources.tables import load_tables
@@ -290,3 +290,29 @@ def route_load_factor(spark: SparkSession, folder: str) -> DataFrame:
 
 def overbooked_flights(spark: SparkSession, folder: str) -> DataFrame:
     return operations.overbooked_flights(load_tables(spark, folder))
+
+
+# Journeys, capacity and fuel bought.
+
+def connection_times(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.connection_times(load_tables(spark, folder))
+
+
+def booking_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.booking_lead_times(load_tables(spark, folder))
+
+
+def route_no_shows(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.route_no_shows(load_tables(spark, folder))
+
+
+def passenger_mileage(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.passenger_mileage(load_tables(spark, folder))
+
+
+def cancelled_flight_rebooking(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.cancelled_flight_rebooking(load_tables(spark, folder))
+
+
+def fuel_plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    return travel.fuel_plan_vs_actual(load_tables(spark, folder))

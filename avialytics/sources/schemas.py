@@ -1,4 +1,4 @@
-"""Declared schemas and keys of the eight airline tables.
+"""Declared schemas and keys of the eight airline tables and of the fuel suppliers' deliveries.
 
 Times are local wall-clock values without a zone (``timestamp_ntz``); money is
 ``decimal(10,2)``.  Keys are the columns that identify a row; in the raw extract
@@ -42,6 +42,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "boarding_passes": _struct(
         ("ticket_no", _S), ("flight_id", T.LongType()), ("boarding_no", T.IntegerType()),
         ("seat_no", _S)),
+    "fuel_uplifts": _struct(
+        ("uplift_id", T.LongType()), ("flight_id", T.LongType()), ("fuelled_at", _TS),
+        ("litres", T.IntegerType()), ("amount", _MONEY)),
 }
 
 KEYS: dict[str, tuple[str, ...]] = {
@@ -55,7 +58,8 @@ KEYS: dict[str, tuple[str, ...]] = {
     "boarding_passes": ("ticket_no", "flight_id"),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables of the booking database, which ingest and the key reports cover.
+TABLE_NAMES: tuple[str, ...] = tuple(KEYS)
 
 
 class SchemaMismatch(ValueError):

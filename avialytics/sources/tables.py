@@ -31,7 +31,7 @@ def conform(name: str, df: DataFrame) -> DataFrame:
 
 
 class AirlineTables:
-    """The eight tables, each read on first use.
+    """The airline tables, each read on first use.
 
     Build it from a folder with :func:`load_tables`, or from existing DataFrames
     with :meth:`from_frames` (any table not given is read from ``fallback``).
@@ -94,6 +94,10 @@ class AirlineTables:
     def boarding_passes(self) -> DataFrame:
         return self.table("boarding_passes")
 
+    @property
+    def fuel_uplifts(self) -> DataFrame:
+        return self.table("fuel_uplifts")
+
 
 def load_tables(spark: SparkSession, folder: str) -> AirlineTables:
     """Tables stored as ``{folder}/{name}.parquet``."""

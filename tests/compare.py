@@ -6,12 +6,12 @@ import math
 
 import duckdb
 
-from avialytics.sources.schemas import TABLE_NAMES
+from avialytics.sources.schemas import SCHEMAS
 
 
 def duck_over(folder) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from avialytics.sources.schemas import SCHEMAS, TABLE_NAMES
+from avialytics.sources.schemas import SCHEMAS
 from avialytics.sources.tables import AirlineTables
 
 
@@ -23,7 +23,7 @@ def frame(spark, name, rows):
 
 def tables(spark, **rows):
     """AirlineTables with the given rows per table; tables not named are empty."""
-    frames = {name: frame(spark, name, rows.get(name, [])) for name in TABLE_NAMES}
+    frames = {name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS}
     return AirlineTables.from_frames(frames)
 
 

@@ -56,7 +56,7 @@ def test_conflicting_and_null_keys_are_quarantined(spark, tmp_path):
     stats = {r.table_name: r for r in ingest.ingest_airline_tables(spark, str(folder), out).collect()}
     assert (stats["aircrafts"].rows_read, stats["aircrafts"].rows_kept, stats["aircrafts"].rows_quarantined) == (5, 1, 3)
     assert [r.aircraft_code for r in ingest.clean_tables(spark, out).aircrafts.collect()] == ["A1"]
-    assert len(SCHEMAS) == 8
+    assert len(TABLE_NAMES) == 8
 
 
 def test_wrong_type_fails_before_writing(spark, tmp_path):
