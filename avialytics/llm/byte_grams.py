@@ -16,24 +16,24 @@ PAD, END = 0xFE, 0xFF
 _STEP = 1 << 22
 
 
-def grams(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def grams(texts: list[bytes], depth: int, step: int = _STEP) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of texts: the gram of ``depth + 1`` bytes that ends at each position, and the
-    position in ``texts`` it belongs to.  A very long text comes in several runs."""
+    position in ``texts`` it belongs to.  Runs hold about ``step`` grams; a longer text comes in several."""
     pad = bytes([PAD]) * depth
     run, held = [], 0
     for number, text in enumerate(texts):
         run.append(number)
         held += len(text) + depth + 1
-        if held >= _STEP or number == len(texts) - 1:
+        if held >= step or number == len(texts) - 1:
             buffer = np.frombuffer(b"".join(part for at in run for part in (pad, texts[at], bytes([END]))), np.uint8)
             owners = np.repeat(run, [len(texts[at]) + depth + 1 for at in run])
-            for start in range(0, len(buffer), _STEP):
-                piece = buffer[max(0, start - depth):start + _STEP]
+            for start in range(0, len(buffer), step):
+                piece = buffer[max(0, start - depth):start + step]
                 packed = np.zeros(len(piece) - depth, np.uint64)
                 for offset in range(depth + 1):
                     packed = (packed << np.uint64(8)) | piece[offset:len(piece) - depth + offset]
                 real = piece[depth:] != PAD
-                yield packed[real], owners[max(0, start - depth) + depth:start + _STEP][real]
+                yield packed[real], owners[max(0, start - depth) + depth:start + step][real]
             run, held = [], 0
 
 

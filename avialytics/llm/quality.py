@@ -28,6 +28,8 @@ ORDER = 5
 _REPEATED = b"\x01"
 # Bytes of average text that every perplexity is smoothed with.
 _PRIOR_BYTES = 40
+# Grams scored at once: few enough that their arrays stay in the processor's cache.
+_SCORED = 1 << 17
 
 
 def symbols(text: bytes) -> bytes:
@@ -125,7 +127,7 @@ class ByteModel:
         of usual text, with which short texts are smoothed."""
         marked = [symbols(text) for text in texts]
         loss, length = np.full(len(texts), _PRIOR_BYTES * average), np.full(len(texts), float(_PRIOR_BYTES))
-        for packed, owners in grams(marked, ORDER - 1):
+        for packed, owners in grams(marked, ORDER - 1, _SCORED):
             loss -= np.bincount(owners, self.log_probabilities(packed), len(texts))
             length += np.bincount(owners, minlength=len(texts))
         return 10 ** (loss / length)
@@ -135,7 +137,8 @@ def _perplexity(model, average: float = 0.65):
     @F.pandas_udf(DoubleType())
     def perplexity(text: pd.Series) -> pd.Series:
         return pd.Series(model.value.perplexities([whole.encode() for whole in text], average))
-    return perplexity
+    # A filter on the result would otherwise be pushed down and score every text twice.
+    return perplexity.asNondeterministic()
 
 
 def rate_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.1,
