@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from avialytics.operators.relational import unique_legs
+from avialytics.operators.relational import broadcast_if_small, unique_legs
 from avialytics.sources.schemas import KEYS, TABLE_NAMES
 from avialytics.sources.tables import AirlineTables
 
@@ -23,29 +23,30 @@ def key_text(columns: tuple[str, ...]):
     return F.concat_ws("|", *[F.col(c).cast("string") for c in columns])
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A digest of all columns by name, which tells null from empty text."""
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_key_report(t: AirlineTables) -> DataFrame:
     """Key values held by two or more rows of a raw table.
 
     ``copies`` counts the rows with the key, identical repeats included;
     ``identical`` is true when all of them are equal in every column.
 
-    Only the key columns are shuffled for the whole table: a per-key count (with
-    map-side partial counts, so even a key held by a third of the rows costs one
-    row per task) finds the repeated keys.  Full rows are then semi-joined to
-    that set, normally small enough to broadcast, and only those rows are grouped
-    on every column to tell identical repeats from conflicting ones.
+    Each table is scanned once, and only keys and row digests are shuffled.  Copies
+    are counted inside each task first, so a row repeated a million times costs one
+    row per task.
     """
     parts = []
     for name in TABLE_NAMES:
         keys = list(KEYS[name])
         df = t.table(name)
         not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
-        repeated = (df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-                    .where(F.col("_copies") >= 2).select(*keys))
-        variants = (df.join(repeated, keys, "left_semi")
-                    .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")))
+        variants = (df.where(not_null).groupBy(*keys, row_digest(df).alias("_digest"))
+                    .agg(F.count(F.lit(1)).alias("_rows")))
         per_key = variants.groupBy(*keys).agg(
-            F.sum("_rows").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+            F.sum("_rows").alias("copies"), F.count(F.lit(1)).alias("_variants")).where(F.col("copies") >= 2)
         parts.append(per_key.select(
             F.lit(name).alias("table_name"), key_text(tuple(keys)).alias("key_value"),
             F.col("copies").cast("bigint").alias("copies"),
@@ -110,9 +111,8 @@ def orphan_reference_report(t: AirlineTables) -> DataFrame:
 
     The whole referring table contributes only its distinct reference values
     (partial aggregation absorbs a busy flight), which are anti-joined to the
-    referred keys.  Rows holding a dangling value are then semi-joined back and
-    only they are de-duplicated on every column, so wide rows are shuffled only
-    when they dangle.
+    referred keys.  What dangles is measured and, while small, broadcast to find the
+    rows that hold it; their digests are then counted, so few rows move.
     """
     parts = []
     for label, src, cols, dst, key_cols in REFERENCES:
@@ -120,9 +120,10 @@ def orphan_reference_report(t: AirlineTables) -> DataFrame:
         referred = t.table(dst).select(*[F.col(k).alias(c) for k, c in zip(key_cols, cols)]).distinct()
         dangling = referring.select(*cols).distinct().join(referred, list(cols), "left_anti")
         dangling = dangling.select(*[F.col(c).alias(f"_dangling_{c}") for c in cols])
+        dangling = broadcast_if_small(dangling)
         holds = reduce(lambda a, b: a & b,
                        [F.col(c).eqNullSafe(F.col(f"_dangling_{c}")) for c in cols])
-        orphans = referring.join(dangling, holds, "left_semi").distinct()
+        orphans = referring.join(dangling, holds, "left_semi").select(row_digest(referring)).distinct()
         parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")).select(
             F.lit(label).alias("relation"), "orphan_rows"))
     return reduce(DataFrame.unionByName, parts)
