@@ -9,8 +9,8 @@ explicit ``out_dir``.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from avialytics.plans import economics, operations, quality, questions, report, travel
 from avialytics.session import folder_digest, shared_work_dir
@@ -87,8 +87,8 @@ def _work_subdir(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def flight_economics_by_city(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the all-city economics partitioned by ``departure_city`` and return
-    the written table.
+    """Write the all-city economics in one folder per ``city`` and return the written
+    table.  The city is also kept as a column, since a folder name can't tell an empty one from null.
 
     The ``rebalance`` hint gathers each city's rows into few tasks before the
     write, so the file count stays near one per city instead of one per task and
@@ -97,8 +97,8 @@ def flight_economics_by_city(spark: SparkSession, folder: str, out_dir: str | No
     """
     result = economics.flight_economics_by_city(load_tables(spark, folder))
     target = out_dir or _work_subdir(spark, "economics_by_city", folder)
-    (result.hint("rebalance", "departure_city")
-     .write.mode("overwrite").partitionBy("departure_city").parquet(target))
+    (result.withColumn("city", F.col("departure_city")).hint("rebalance", "city")
+     .write.mode("overwrite").partitionBy("city").parquet(target))
     return spark.read.schema(result.schema).parquet(target).select(*result.columns)
 
 
