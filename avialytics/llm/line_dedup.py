@@ -113,9 +113,10 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars
     """``documents`` without the lines found in at least ``min_documents`` of them.
 
     Lines are compared with ASCII white space stripped at both ends and A-Z lower-cased;
-    those shorter than ``min_chars`` code points always stay.  With ``keep_first``, the
-    first such line of the document with the smallest ``doc_id`` stays.  A null text
-    counts as empty and stays one empty line.  Rows that repeat an id and its text are one
+    those shorter than ``min_chars`` code points always stay.  With ``keep_first``, such a
+    line stays in the document with the smallest ``doc_id``, as often as it is there, so that
+    a text with many copies is kept whole in one of them.  A null text counts as empty and
+    stays one empty line.  Rows that repeat an id and its text are one
     document.  The filter is broadcast and takes ``max_filter_bits / 8`` bytes at most;
     when it is full, more lines are shuffled and the result is the same.
 
@@ -136,13 +137,13 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars
     suspects = (texts.withColumn("text_hash", F.xxhash64("text"))
                 .mapInArrow(_suspects(seen_twice, min_chars), "doc_id long, text_hash long, line int, key binary"))
     # Grouping by document first lets every task thin out a very common line.
-    repeated = (suspects.groupBy("key", "doc_id", "text_hash").agg(F.min("line").alias("line"))
+    repeated = (suspects.select("key", "doc_id", "text_hash").distinct()
                 .groupBy("key").agg(F.count(F.lit(1)).alias("documents"),
-                                    F.min(F.struct("doc_id", "text_hash", "line")).alias("first"))
+                                    F.min(F.struct("doc_id", "text_hash")).alias("first"))
                 .where(F.col("documents") >= min_documents))
     dropped = suspects.join(repeated, "key")
     if keep_first:
-        dropped = dropped.where(~F.struct("doc_id", "text_hash", "line").eqNullSafe(F.col("first")))
+        dropped = dropped.where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
     dropped = (dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped_lines"))
                .withColumnsRenamed({"doc_id": "dropped_doc", "text_hash": "dropped_hash"}))
     whole = documents.withColumn("text", text_or_empty())

@@ -25,8 +25,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more share; a document that had nothing else goes."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    """Documents without the lines that ten or more share, except in the first of them; a document
+    that had nothing else goes."""
+    kept = line_dedup.drop_repeated_lines(docs, keep_first=True)
     kept = kept.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
