@@ -194,6 +194,20 @@ def _links(percent: int):
     return tiles
 
 
+def _dealt(buckets: DataFrame, tile_rows: int) -> DataFrame:
+    """Each group's documents, once for every pair of tiles they take part in, and the ``cell``
+    that works on the pair.  The cells follow the number of these rows, so a larger group means
+    more cells and not larger ones."""
+    tiles = F.ceil(F.col("members") / tile_rows)
+    tile = F.pmod(F.xxhash64("doc_id", "bucket"), tiles)
+    spread = (buckets.withColumn("tile", tile)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+              .select("bucket", "doc_id", "tile", F.least("tile", "other").alias("row_tile"),
+                      F.greatest("tile", "other").alias("column_tile")))
+    cells = max(8, math.ceil((buckets.agg(F.sum(tiles)).first()[0] or 0) / 8192))
+    return spread.withColumn("cell", F.pmod(F.xxhash64("bucket", "row_tile", "column_tile"), F.lit(cells)))
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, tile_rows: int = 512, joint_rows: int = 8192,
                       block_bytes: int = 1 << 25) -> DataFrame:
     """Groups documents linked by a similarity of at least ``percent`` / 100.
@@ -240,16 +254,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, t
         F.coalesce("component", "bucket").alias("bucket"), "doc_id", F.coalesce("joint", "members").alias("members"))
         .distinct())
 
-    tiles = F.ceil(F.col("members") / tile_rows)
-    tile = F.pmod(F.xxhash64("doc_id", "bucket"), tiles)
-    spread = (buckets.withColumn("tile", tile)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-              .select("bucket", "doc_id", "tile", F.least("tile", "other").alias("row_tile"),
-                      F.greatest("tile", "other").alias("column_tile")))
     sets = rows.where("ngrams is not null").select("doc_id", "ngrams").dropDuplicates(["doc_id"])
-    cells = max(8, math.ceil(buckets.count() / 8192))
-    cell = F.pmod(F.xxhash64("bucket", "row_tile", "column_tile"), F.lit(cells))
-    links = (spread.join(sets, "doc_id").withColumn("cell", cell)
+    links = (_dealt(buckets, tile_rows).join(sets, "doc_id")
              .groupBy("cell").applyInArrow(_links(percent), "left long, right long"))
 
     grouped = connected_components(links).select(F.col("node").alias("doc_id"), "component")

@@ -207,6 +207,13 @@ def test_similar_documents_match_all_pairs(spark, empty):
     assert jaccard.similar_documents(empty).count() == 0
 
 
+def test_a_large_group_is_dealt_to_more_cells(spark):
+    group = spark.range(2400).select(F.lit(1).alias("bucket"), F.col("id").alias("doc_id"), F.lit(2400).alias("members"))
+    dealt = jaccard._dealt(group, tile_rows=16)
+    sizes = [row["count"] for row in dealt.groupBy("cell").count().collect()]
+    assert sum(sizes) == 2400 * 150 and max(sizes) < 2 * 8192
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "left long, right long")
     got = {row.node: row.component for row in connected_components(edges).collect()}
