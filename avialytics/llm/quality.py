@@ -30,6 +30,8 @@ _REPEATED = b"\x01"
 _PRIOR_BYTES = 40
 # Grams scored at once: few enough that their arrays stay in the processor's cache.
 _SCORED = 1 << 17
+# Hashes of document ids that are told apart when trusted texts are looked for.
+_CELLS = 1 << 20
 
 
 def symbols(text: bytes) -> bytes:
@@ -145,23 +147,30 @@ def rate_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.9
                  max_trusted: int = 20_000) -> DataFrame:
     """Adds ``perplexity``, ``threshold`` and ``kept`` to every document.
 
-    ``trusted`` lists ``doc_id`` of documents known to be good.  At most ``max_trusted`` of them,
-    chosen by a hash of the id, take part: four fifths teach the model, the rest set each
-    language's threshold, ``tolerance`` times that ``quantile`` of their perplexities.  A
-    language without such documents (null is one) gets the threshold over all languages;
+    ``trusted`` lists ``doc_id`` of documents known to be good.  Four fifths of them, chosen by a
+    hash of the id, teach the model, but ``max_trusted`` at most.  All others set each language's
+    threshold, ``tolerance`` times that ``quantile`` of their perplexities, however many they
+    are.  A language without such documents (null is one) gets the threshold over all languages;
     without any, everything is kept.  A null text counts as empty.  Each row is judged by
     itself, repeated ones alike; columns with the added names are replaced.
     """
     documents = documents.drop("perplexity", "threshold", "kept")
-    chosen = (trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted))
-    sample = documents.select("doc_id", "lang", text_or_empty().alias("text")).join(
-        F.broadcast(chosen), "doc_id", "left_semi")
+    trusted = saved(trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct())
     judge = F.pmod(F.xxhash64(F.lit("judge"), "doc_id"), F.lit(5)) == 0
-    model = documents.sparkSession.sparkContext.broadcast(ByteModel(kneser_ney(sample.where(~judge)).toArrow()))
+    teachers = saved(trusted.where(~judge).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted))
+    judges = trusted.join(F.broadcast(teachers), "doc_id", "left_anti")
+    texts = documents.select("doc_id", "lang", text_or_empty().alias("text"))
+    lessons = texts.join(F.broadcast(teachers), "doc_id", "left_semi")
+    model = documents.sparkSession.sparkContext.broadcast(ByteModel(kneser_ney(lessons).toArrow()))
     perplexity = _perplexity(model)
 
-    judged = saved(sample.where(judge).select("lang", perplexity("text").alias("perplexity")))
+    # A bounded list of hashes finds the texts to score where they are read, and perhaps some
+    # others; only the scores are then shuffled, to pick the right ones.  They are rounded, so that
+    # a quantile holds a bounded number of distinct values.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(_CELLS)).alias("cell")
+    scored = (texts.select("*", cell).join(F.broadcast(judges.select(cell).distinct()), "cell", "left_semi")
+              .select("doc_id", "lang", F.round(perplexity("text"), 4).alias("perplexity")))
+    judged = saved(scored.join(judges, "doc_id", "left_semi").select("lang", "perplexity"))
     limit = F.percentile("perplexity", F.lit(quantile)) * tolerance
     overall = judged.agg(limit).first()[0]
     limits = broadcast_if_small(judged.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("own_limit")))

@@ -232,6 +232,15 @@ def test_quality_separates_noise(spark):
     assert quality.rate_quality(table, table.limit(0).select("doc_id")).where("kept").count() == 63
 
 
+def test_thresholds_follow_all_trusted_text(spark):
+    draw = np.random.default_rng(2)
+    common, rare = "the river runs over stones and under old bridges slowly".split(), "zwölf boxkämpfer jagen viktor quer".split()
+    rows = [(i, " ".join(draw.choice(rare if i % 20 == 0 else common, 60)), "en") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rated = quality.rate_quality(table, table.select("doc_id"), max_trusted=12)
+    assert rated.where("kept").count() >= 0.98 * len(rows)
+
+
 def test_main_text_on_unseen_pages(spark):
     labeller = main_text.BlockLabeller.train(labelled_pages())
     wrong = total = 0
