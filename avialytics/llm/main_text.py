@@ -21,8 +21,13 @@ from pyspark.sql.types import StringType
 from avialytics.llm.columns import text_or_empty
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>"
+    r"|<(script|style|template|noscript|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'<>]|\"[^\"<]*\"|'[^'<]*')*>|[^>]*>)", re.DOTALL | re.IGNORECASE)
+# What can stand in a head.  An element left open there ends with the head.
+_IN_HEAD = re.compile(
+    r"\s+|<!--.*?-->|<(script|style|template|noscript|noframes|title)(?=[\s/>])[^>]*>[^<]*(?:<(?!/(?:\1|head)\s*>)[^<]*)*"
+    r"(?:</\1\s*>)?|<[!?][^>]*>|</?(?:base|basefont|bgsound|link|meta)(?=[\s/>])[^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"""\b(?:class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _LABEL = re.compile(r"""\bdata-label\s*=\s*["']?(\w+)""")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd mark q s samp small span "
@@ -76,7 +81,7 @@ def blocks(page: str) -> list[tuple[str, frozenset[str], int]]:
         linked = 0
 
     at = 0
-    for markup in _MARKUP.finditer(page):
+    while markup := _MARKUP.search(page, at):
         if markup.start() > at:
             parts.append(page[at:markup.start()])
             linked += in_link * (markup.start() - at)
@@ -84,7 +89,11 @@ def blocks(page: str) -> list[tuple[str, frozenset[str], int]]:
         tag = (markup[3] or "").lower()
         if not tag:
             continue
-        if tag in _INLINE:
+        if tag == "head" and not markup[2]:
+            # The end tag can be left out: a head ends before the first thing that can't stand in it.
+            while inside := _IN_HEAD.match(page, at):
+                at = inside.end()
+        elif tag in _INLINE:
             in_link = not markup[2] if tag == "a" else in_link
         elif tag == "br":
             parts.append(" ")

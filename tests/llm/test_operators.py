@@ -241,6 +241,17 @@ def test_thresholds_follow_all_trusted_text(spark):
     assert rated.where("kept").count() >= 0.98 * len(rows)
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article><p>Some text here.</p></article>",
+    "<head><style>p {}</style><title>T</title><article><p>Some text here.</p></article>",
+    "<head><script>a = '<p>no</p>'</script><title>a < b</title></head><article><p>Some text here.</p></article>",
+    "<head><script>left open</head><body><article><p>Some text here.</p></article>",
+    "<article><p>Some <svg class='x'/>text here.</p></article>",
+    "<article><p>Some <svg><path/><text>no</text></svg>text here.</p></article>"])
+def test_text_after_open_heads_and_empty_drawings(page):
+    assert [text for text, _, _ in main_text.blocks(page)] == ["Some text here."]
+
+
 def test_main_text_on_unseen_pages(spark):
     labeller = main_text.BlockLabeller.train(labelled_pages())
     wrong = total = 0
