@@ -88,12 +88,14 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    """Documents labelled as good and nowhere as toxic."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(F.lit(1))).select("doc_id")
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under a model of the text labelled as good, and whether it
-    is kept."""
+    """Every document's perplexity under a model of the text labelled as good and not as toxic,
+    and whether it is kept."""
     rated = quality.rate_quality(_table(spark, folder, "documents").select("doc_id", "lang", "text"),
                                  trusted_documents(spark, folder))
     return rated.select("doc_id", "lang", "perplexity", "threshold", "kept")

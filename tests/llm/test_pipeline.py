@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small rows built here."""
 
+from avialytics.llm.queries import trusted_documents
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -15,3 +17,9 @@ def test_a_text_with_many_copies_stays_once(spark):
     docs = documents(spark, {**{i: text for i in range(3, 15)}, 20: "refrain\nof its own"})
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     assert {row.doc_id: row.text for row in kept.collect()} == {3: text, 20: "of its own"}
+
+
+def test_toxic_text_is_not_trusted(spark, tmp_path):
+    labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None), (5, 1, 0), (5, 1, 1)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert sorted(row.doc_id for row in trusted_documents(spark, str(tmp_path)).collect()) == [1, 4]
