@@ -40,11 +40,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; the last copy can be the first part
-    of a document, where a source's share ends."""
+    """Documents as often as the mix of sources takes them.
+
+    The document where a source's share ends is taken whole or not at all, whichever is nearer
+    to the target.  Only if both miss it by more than a twentieth, its first part is taken."""
     mixed = mixing.mix_sources(docs, word_count(), F.col("place") % 3 + 1)
+    part = F.col("taken") % F.col("size")
+    split = F.least(part, F.col("size") - part) > F.col("target") / 20
+    nearest = (F.round(F.col("taken") / F.col("size")) * F.col("size")).cast("long")
     copies = F.ceil(F.col("taken") / F.col("size"))
-    one_each = (mixed.where("taken > 0")
+    one_each = (mixed.where("taken > 0").withColumn("taken", F.when(split, F.col("taken")).otherwise(nearest))
+                .where("taken > 0")
                 .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     cut = F.array_join(F.slice(F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), left.cast("int")), "")

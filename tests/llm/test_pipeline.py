@@ -19,6 +19,15 @@ def test_a_text_with_many_copies_stays_once(spark):
     assert {row.doc_id: row.text for row in kept.collect()} == {3: text, 20: "of its own"}
 
 
+def test_mix_splits_only_what_would_miss_the_target_widely(spark):
+    texts = {i: f"{i} " + "word " * (20 + i % 7) for i in range(200)}
+    rows = [(i, text, "en", "ab"[i % 2], len(text)) for i, text in texts.items()]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert mixed and all(row.text == texts[row.doc_id] for row in mixed)
+    lone = spark.createDataFrame([(1, "a b c d e f g h i j", "en", "a", 19), (2, "k l m n o p q r s t", "en", "b", 19)], SCHEMA)
+    assert sorted(len(row.text.split()) for row in corpus_pipeline.mix(spark, lone, "").collect()) == [3, 7, 10]
+
+
 def test_toxic_text_is_not_trusted(spark, tmp_path):
     labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None), (5, 1, 0), (5, 1, 1)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
