@@ -10,12 +10,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from avialytics.llm import (context_tree, exact_dedup, hard_negatives, jaccard, line_dedup, main_text, manifest, mixing,
-                            packing, quality, top_k, warc)
+from avialytics.llm import (context_tree, exact_dedup, hard_negatives, jaccard, licences, line_dedup, main_text, manifest,
+                            mixing, packing, quality, top_k, warc)
 from avialytics.llm.columns import word_count
 from avialytics.llm.labelled_pages import labelled_pages
 from avialytics.session import shared_work_dir
@@ -138,3 +138,18 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(
         "vec_id", moved.alias("label"), top_k.quantised("embedding").alias("vector"))
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence phrases and the licences whose text or notice it holds."""
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = licences.find_licences(_table(spark, folder, "documents").select("doc_id", "text"), phrases)
+    known, starts = F.col("phrases")["label"], F.col("phrases")["start"]
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        listed(known).alias("base_labels"), listed(F.concat(known, F.col("licences")["label"])).alias("labels"),
+                        F.col("coverage").alias("score"))
