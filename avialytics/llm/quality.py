@@ -14,14 +14,13 @@ import operator
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from avialytics.llm.byte_grams import Table, gram_counts, grams
-from avialytics.llm.columns import saved, text_or_empty, utf8_rows
+from avialytics.llm.columns import saved, slices, text_or_empty, utf8_rows
 from avialytics.operators.relational import broadcast_if_small
 
 ORDER = 5
@@ -44,7 +43,7 @@ def symbols(text: bytes) -> bytes:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         texts = [symbols(text).replace(b" " + _REPEATED, b"") for text in utf8_rows(batch.column(0))]
         keys, counts = gram_counts(texts, ORDER - 1)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["gram", "n"])
@@ -136,9 +135,12 @@ class ByteModel:
 
 
 def _perplexity(model, average: float = 0.65):
-    @F.pandas_udf(DoubleType())
-    def perplexity(text: pd.Series) -> pd.Series:
-        return pd.Series(model.value.perplexities([whole.encode() for whole in text], average))
+    @F.arrow_udf(DoubleType())
+    def perplexity(text: pa.Array) -> pa.Array:
+        # A part at a time, since scoring takes several times the memory of the texts.
+        parts = slices(pa.record_batch([text], names=["text"]))
+        scores = [model.value.perplexities(utf8_rows(part.column(0)), average) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
     # A filter on the result would otherwise be pushed down and score every text twice.
     return perplexity.asNondeterministic()
 
@@ -173,9 +175,9 @@ def rate_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.9
     judged = saved(scored.join(judges, "doc_id", "left_semi").select("lang", "perplexity"))
     limit = F.percentile("perplexity", F.lit(quantile)) * tolerance
     overall = judged.agg(limit).first()[0]
-    limits = broadcast_if_small(judged.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("own_limit")))
-    rated = documents.withColumn("perplexity", perplexity(text_or_empty()))
-    threshold = F.coalesce("own_limit", F.lit(overall if overall is not None else float("inf")))
-    return (rated.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-            .withColumn("threshold", threshold).withColumn("kept", F.col("perplexity") <= F.col("threshold"))
-            .drop("of_lang", "own_limit"))
+    limits = broadcast_if_small(judged.groupBy("lang").agg(limit.alias("own")).select(F.struct("*").alias("limit")))
+    rated = documents.select(F.struct("*").alias("row"), perplexity(text_or_empty()).alias("perplexity"))
+    threshold = F.coalesce("limit.own", F.lit(overall if overall is not None else float("inf")))
+    return (rated.join(limits, F.col("row.lang").eqNullSafe(F.col("limit.lang")), "left")
+            .select("row.*", "perplexity", threshold.alias("threshold"))
+            .withColumn("kept", F.col("perplexity") <= F.col("threshold")))
