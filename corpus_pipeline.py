@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avialytics.llm import jaccard, line_dedup, mixing, packing, quality
-from avialytics.llm.columns import word_count
+from avialytics.llm.columns import WORD, word_count
 from avialytics.llm.queries import tokenizer_file, trusted_documents
 from avialytics.session import shared_work_dir
 
@@ -26,9 +26,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that ten or more share, except in the first of them; a document
-    that had nothing else goes."""
-    kept = line_dedup.drop_repeated_lines(docs, keep_first=True)
-    kept = kept.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    that is left without words goes."""
+    kept = line_dedup.drop_repeated_lines(docs, keep_first=True).where(F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -40,22 +39,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them.
+    """Documents as often as the mix of sources takes them, always whole.
 
-    The document where a source's share ends is taken whole or not at all, whichever is nearer
-    to the target.  Only if both miss it by more than a twentieth, its first part is taken."""
+    The document where a source's share ends is taken once more or not, whichever is nearer to
+    the share, so a source misses its target by half of its longest document at most."""
     mixed = mixing.mix_sources(docs, word_count(), F.col("place") % 3 + 1)
-    part = F.col("taken") % F.col("size")
-    split = F.least(part, F.col("size") - part) > F.col("target") / 20
-    nearest = (F.round(F.col("taken") / F.col("size")) * F.col("size")).cast("long")
-    copies = F.ceil(F.col("taken") / F.col("size"))
-    one_each = (mixed.where("taken > 0").withColumn("taken", F.when(split, F.col("taken")).otherwise(nearest))
-                .where("taken > 0")
-                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    cut = F.array_join(F.slice(F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), left.cast("int")), "")
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(cut)
-    return one_each.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return (mixed.where("taken > 0").withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
+            .select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
