@@ -22,14 +22,6 @@ from pyspark.sql import functions as F
 from avialytics.llm.columns import saved
 from avialytics.operators.relational import broadcast_if_small
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def lower_ascii(text: Column | str) -> Column:
-    """The text with A-Z in lower case and all else as it is."""
-    return F.translate(text, _UPPER, _LOWER)
-
-
 def row_digest(columns: Sequence[Column | str]) -> Column:
     """SHA-256 of a row's values, each as its length in UTF-8 bytes, a colon and the value, or ``-``
     for null, so that no two rows read alike."""

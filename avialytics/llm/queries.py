@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from avialytics.llm import (context_tree, exact_dedup, hard_negatives, jaccard, licences, line_dedup, main_text, manifest,
-                            mixing, packing, quality, top_k, warc)
+from avialytics.llm import (context_tree, exact_dedup, jaccard, licences, line_dedup, main_text, mixing, packing, quality, top_k, warc)
 from avialytics.llm.columns import word_count
 from avialytics.llm.labelled_pages import labelled_pages
 from avialytics.session import shared_work_dir
@@ -116,30 +115,6 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumnRenamed("n_ngrams", "n_shingles")
 
 
-def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a manifest of the whole table, and whether the copy at hand still
-    belongs there.  A fifth of the copies have their text changed to lower case."""
-    documents = _table(spark, folder, "documents")
-    columns = ["doc_id", "source", "lang", "n_chars"]
-    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    received = F.when(changed, manifest.row_digest([*columns, manifest.lower_ascii("text")]))
-    rows = documents.select("doc_id", "source", manifest.row_digest([*columns, "text"]).alias("leaf"),
-                            received.alias("received"))
-    proven = manifest.merkle_manifest(rows, "source", ["doc_id"])
-    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"),
-                         manifest.folded(F.coalesce("received", "leaf")).alias("folded_root")
-                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth vector, with a seventh of the labels moved on by one as
-    deliberate label noise."""
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = _table(spark, folder, "embeddings").select(
-        "vec_id", moved.alias("label"), top_k.quantised("embedding").alias("vector"))
-    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
-
-
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence phrases and the licences whose text or notice it holds."""
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}

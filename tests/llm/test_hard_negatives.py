@@ -5,9 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from avialytics.llm import hard_negatives, queries
-
-SCHEMA = "vec_id long, embedding array<float>, label int, score int, code string"
+from avialytics.llm import hard_negatives, top_k
 
 
 def mined(vectors, anchors, positives=5, negatives=10, least=30, most=90):
@@ -35,16 +33,14 @@ def test_mining_equals_all_products(spark, sizes):
     assert len(got) > 100 and {tuple(row) for row in got} == mined(vectors, range(0, 240, 10))
 
 
-def test_registered_query_with_odd_rows(spark, tmp_path):
+def test_rows_that_take_no_part(spark):
     draw = np.random.default_rng(5)
-    rows = [(i, draw.normal(size=12).tolist(), i % 4, 0, "x") for i in range(300)]
-    odd = [(300, None, 1, 0, None), (400, [1.0, None] * 6, 1, 0, None), (500, [float("nan")] * 12, 1, 0, None),
-           (600, [1.0] * 12, None, 0, None), (700, [float("inf")] * 12, 2, 0, None), (None, [1.0] * 12, 2, 0, None)]
-    table = spark.createDataFrame(rows + rows[:3] + odd, SCHEMA)
-    table.write.parquet(str(tmp_path / "embeddings.parquet"))
-    stored = {row.vec_id: row.embedding for row in table.where("vec_id < 300").collect()}
-    vectors = {i: ((i % 4 + (i % 7 == 0)) % 10, [int(np.floor(256 * x)) for x in own]) for i, own in stored.items()}
-    got = queries.mined_negatives(spark, str(tmp_path)).collect()
+    rows = [(i, i % 4, draw.normal(size=12).tolist(), "x") for i in range(300)]
+    odd = [(300, 1, None, None), (400, 1, [1.0, None] * 6, None), (500, 1, [float("nan")] * 12, None),
+           (600, None, [1.0] * 12, None), (700, 2, [float("inf")] * 12, None), (None, 2, [1.0] * 12, None)]
+    table = spark.createDataFrame(rows + rows[:3] + odd, "vec_id long, label int, own array<double>, code string")
+    vectors = {i: (label, [int(np.floor(256 * x)) for x in own]) for i, label, own, _ in rows}
+    got = hard_negatives.hard_negatives(table.withColumn("vector", top_k.quantised("own")), F.col("vec_id") % 100 == 0).collect()
     assert len(got) == len(set(got)) and {tuple(row) for row in got} == mined(vectors, (0, 100, 200))
 
 

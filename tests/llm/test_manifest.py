@@ -1,12 +1,13 @@
 """The Merkle manifest against a plain Python version, on rows built here."""
 
 import hashlib
-import zlib
 from collections import defaultdict
 
-from avialytics.llm import queries
+from pyspark.sql import functions as F
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, path string, leaf int"
+from avialytics.llm.manifest import folded, merkle_manifest, proof_digest, row_digest as spark_digest
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, path string, size int"
 
 
 def digest(*parts):
@@ -43,9 +44,7 @@ def expected(rows):
     for name, above in zip(names, upper):
         for (doc_id, leaf, lang, n_chars, text), path in zip(groups[name], trees[name][1]):
             path = path + above
-            if zlib.crc32(str(doc_id).encode()) % 5 == 0 and text:
-                text = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
-            own = row_digest([doc_id, name, lang, n_chars, text])
+            own = row_digest([doc_id, name, lang, n_chars, text and text.replace("T", "t")])
             for before, after in path:
                 own = digest(*before, own, *after)
             proof = digest(*[node for before, after in path for node in before + after])
@@ -53,25 +52,27 @@ def expected(rows):
     return sorted(result, key=repr)
 
 
-def compare(spark, tmp_path, rows):
-    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    got = queries.verified_manifest(spark, str(tmp_path))
+def compare(spark, rows):
+    """Every row's place and proof, and where a copy leads whose text has another case."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    table = spark.createDataFrame(rows, SCHEMA).withColumns({
+        "leaf": spark_digest([*columns, "text"]), "received": spark_digest([*columns, F.replace("text", F.lit("T"), F.lit("t"))])})
+    proven = merkle_manifest(table.drop("text"), "source", ["doc_id"])
+    assert proven.columns == [*[name for name in table.columns if name not in ("text", "path")], "subroot", "root", "path"]
+    got = proven.select("doc_id", "leaf", "subroot", "root", proof_digest(), folded("received"), folded("received") == F.col("root"))
     assert sorted(map(tuple, got.collect()), key=repr) == expected(rows)
-    return got
 
 
-def test_manifest_of_groups_of_every_size(spark, tmp_path):
+def test_manifest_of_groups_of_every_size(spark):
     # Groups of 1, 16, 17 and 300 rows and one of nulls, repeated rows, texts of other scripts, a long text.
-    rows = [(i, f"Text {i} Ünï", "en", name, i, "x", 1) for name, first, last in
+    rows = [(i, f"{'Text' if i % 3 else 'text'} {i} Ünï", "en", name, i, "x", 1) for name, first, last in
             (("one", 0, 1), ("Run", 1, 17), ("é", 17, 34), ("hot", 100, 400)) for i in range(first, last)]
     rows += [(i, None, None, None, None, None, None) for i in (50, 51)] + [(60, "", "de", "", 0, None, 2)]
     rows += [(70, "Twice", "en", "hot", 5, "x", 1)] * 2 + [(71, "Long " * 50_000, "en", "hot", 5, "x", 1)]
-    got = compare(spark, tmp_path, rows)
-    assert got.where("not verified").count() > 0
+    compare(spark, rows)
 
 
-def test_manifest_of_one_row_and_of_none(spark, tmp_path):
-    compare(spark, tmp_path / "one", [(5, "Alone", "en", "a", 5, None, None)])
-    (tmp_path / "none").mkdir()
-    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none" / "documents.parquet"))
-    assert queries.verified_manifest(spark, str(tmp_path / "none")).count() == 0
+def test_manifest_of_one_row_and_of_none(spark):
+    compare(spark, [(5, "Alone", "en", "a", 5, None, None)])
+    empty = spark.createDataFrame([], "doc_id long, source string, leaf string")
+    assert merkle_manifest(empty, "source", ["doc_id"]).count() == 0
