@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avialytics.plans import economics, operations, quality, questions, report, travel
+from avialytics.plans import economics, history, operations, quality, questions, report, timetable, travel
 from avialytics.session import folder_digest, shared_work_dir
 from avialytics.sources import ingest
 from avialytics.sources.tables import load_tables
+from avialytics.streaming import board
 
 
 # Flight economics and its stages.
@@ -316,3 +317,35 @@ def cancelled_flight_rebooking(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuel_plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return travel.fuel_plan_vs_actual(load_tables(spark, folder))
+
+
+# Flights in time, and stored tables that later questions build on.
+
+def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.earliest_arrivals(load_tables(spark, folder))
+
+
+def airborne_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.airborne_peaks(load_tables(spark, folder))
+
+
+def delay_percentiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Summarises the delays of every month and answers all spans of months from that."""
+    target = out_dir or _work_subdir(spark, "delay_summaries", folder)
+    timetable.summarise_delays(load_tables(spark, folder), target)
+    return timetable.delay_percentiles(spark, target)
+
+
+def journey_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stores every leg with its ticket, flight and boarding pass, bucketed by ticket and flight."""
+    target = out_dir or _work_subdir(spark, "journeys", folder)
+    return history.store_by_leg(history.journeys(load_tables(spark, folder)), f"journeys_{folder_digest(folder)}", target)
+
+
+def live_flight_status(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Takes in the flight rows that are new since the last run, and returns the board of all so far.
+
+    Only with an ``out_dir`` does another application go on from there."""
+    target = out_dir or f"{_work_subdir(spark, 'flight_board', folder)}/{spark.sparkContext.applicationId}"
+    board.follow_flights(spark, f"{folder.rstrip('/')}/flights.parquet", target)
+    return board.live_flight_status(spark, target)
