@@ -8,9 +8,10 @@ element with ``data-label="main"`` holds main text, except for what a nearer
 from __future__ import annotations
 
 import random
+import re
 
-# {t}: a heading, {p}: paragraphs of main text, {s}: a sentence that is no main text, {l}: list
-# items with links.
+# {t}: a heading, {p}: paragraphs of main text, perhaps with a box between them, {s}: a sentence that is
+# no main text, {l}: list items with links.
 LAYOUTS = (
     '<nav><ul>{l}</ul></nav><div class="ad">{s}</div><article data-label="main"><h1>{t}</h1>{p}</article>'
     '<footer>&copy; {s}</footer>',
@@ -41,9 +42,22 @@ LAYOUTS = (
     '</p></div></div><footer>{s}</footer>',
 )
 
+# What stands in the middle of an article, or beside it, and doesn't belong to it.
+BOXES = (
+    '<nav><ul>{l}</ul></nav>', '<nav>{s}</nav>', '<div class="menu"><ul>{l}</ul></div>',
+    '<form><label>{s}</label><input name="q"><button>{s}</button></form>', '<form><p>{s}</p></form>', '<button>{s}</button>',
+    '<aside><p>{s}</p></aside>', '<aside>{s}</aside>', '<aside><h4>{s}</h4><ul>{l}</ul></aside>', '<div class="sidebar"><p>{s}</p></div>',
+    '<div class="advert"><p>{s}</p></div>', '<div class="ad">{s}</div>', '<p class="sponsored">{s}</p>',
+    '<footer>{s}</footer>', '<footer><p>{s}</p></footer>', '<header>{s}</header>', '<header><p>{s}</p></header>',
+    '<div class="cookie-notice"><p>{s}</p></div>', '<div class="newsletter">{s}</div>', '<div id="comments"><p>{s}</p><p>{s}</p></div>',
+    '<div class="comment"><p>{s}</p></div>', '<div class="related"><ul>{l}</ul></div>', '<div class="share">{l}</div>',
+)
+FRAMES = ("{}", "<html><body>{}</body></html>", "<body>{}", "<!DOCTYPE html><html><head><title>Title</title></head><body>{}</body></html>")
+
 
-def labelled_pages(number: int = 300, seed: int = 0) -> list[str]:
-    """``number`` pages, the layouts in turn."""
+def labelled_pages(number: int = 400, seed: int = 0) -> list[str]:
+    """``number`` pages, the layouts in turn, with boxes in and around the articles and with or without the
+    tags that HTML lets a page leave out."""
     draw = random.Random(seed)
 
     def words(least: int, most: int) -> str:
@@ -54,15 +68,21 @@ def labelled_pages(number: int = 300, seed: int = 0) -> list[str]:
     def links(_: str) -> str:
         return "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(draw.randint(2, 7)))
 
+    def box() -> str:
+        return re.sub(r"^<(\w+)", r'<\1 data-label="other"', draw.choice(BOXES)) if draw.random() < 0.8 else ""
+
     def paragraphs(_: str) -> str:
-        return "".join(f"<p>{words(1, draw.choice((3, 20, 90)))}</p>" for _ in range(draw.randint(1, 6)))
+        tag = draw.choice(("p", "p", "p", "div"))
+        found = [f"<{tag}>{words(1, draw.choice((3, 20, 90)))}</{tag}>" for _ in range(draw.randint(1, 6))]
+        found.insert(draw.randint(0, len(found)), box())
+        return "".join(found)
 
-    makers = {"{t}": lambda _: words(2, 12), "{s}": lambda _: words(1, 25), "{l}": links, "{p}": paragraphs}
+    makers = {"{p}": paragraphs, "{t}": lambda _: words(2, 12), "{s}": lambda _: words(1, 25), "{l}": links}
     pages = []
     for at in range(number):
-        page = LAYOUTS[at % len(LAYOUTS)]
+        page = box() + LAYOUTS[at % len(LAYOUTS)] + box()
         for mark, maker in makers.items():
             while mark in page:
                 page = page.replace(mark, maker(mark), 1)
-        pages.append(f"<html><body>{page}</body></html>")
+        pages.append(draw.choice(FRAMES).format(page))
     return pages

@@ -9,6 +9,7 @@ whole page.  It is trained on labelled pages by gradient ascent on their likelih
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -20,10 +21,11 @@ from pyspark.sql.types import StringType
 
 from avialytics.llm.columns import text_or_empty
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>"
-    r"|<(script|style|template|noscript|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'<>]|\"[^\"<]*\"|'[^'<]*')*>|[^>]*>)", re.DOTALL | re.IGNORECASE)
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+_REST_OF_TAG = re.compile(r"(?:[^\"'<>]|\"[^\"<]*\"|'[^'<]*')*>")
+# Elements that hold no text of the page.
+_UNREAD = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
+           for name in ("script", "style", "template", "noscript", "iframe", "svg", "title", "textarea", "select")}
 # What can stand in a head.  An element left open there ends with the head.
 _IN_HEAD = re.compile(
     r"\s+|<!--.*?-->|<(script|style|template|noscript|noframes|title)(?=[\s/>])[^>]*>[^<]*(?:<(?!/(?:\1|head)\s*>)[^<]*)*"
@@ -36,6 +38,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements that end when another of their kind begins beside them.
 _SIBLINGS = {"p": "p", "li": "li", "tr": "tr", "td": "td th", "th": "td th", "dt": "dt dd", "dd": "dt dd",
              "option": "option"}
+# Elements that say what their content is for.
+_PURPOSES = frozenset(f"in {tag}" for tag in "article aside button footer form header main nav".split())
 # What words in class, id and role names hint at.
 _HINTS = {word: hint for hint, words in {
     "advert": "ad ads advert advertisement sponsor sponsored promo banner",
@@ -52,12 +56,53 @@ _HINTS = {word: hint for hint, words in {
 
 @lru_cache(maxsize=20_000)
 def _element(tag: str, attributes: str) -> frozenset[str]:
+    # Pages can leave these two out, so they say nothing.
+    if tag in ("html", "body"):
+        return frozenset()
     names = " ".join("".join(found) for found in _NAMED.findall(_LABEL.sub("", attributes)))
     hints = {_HINTS[word] for word in re.split(r"[^a-z]+", names.lower()) if word in _HINTS}
     # A comment list is about comments, whatever else its name says.
     return frozenset({f"in {tag}", *(f"like {hint}" for hint in (hints - {"main"} or hints))})
 
 
+@lru_cache(maxsize=20_000)
+def _around(outer: frozenset[str], own: frozenset[str]) -> frozenset[str]:
+    """What an element's text is surrounded by: everything around the element, what it adds, and separately what the
+    innermost element says that has a purpose."""
+    purposes = own & _PURPOSES or {name for name in own if name.startswith("like ")}
+    if not purposes:
+        return outer | own
+    return frozenset(name for name in outer if not name.startswith("nearest ")) | own | {f"nearest {name}" for name in purposes}
+
+
+def _markup(page: str, at: int, close: int) -> tuple[int, int, str, str, str, int] | None:
+    """The next markup from ``at`` on: where it starts and stops, ``/`` for an end tag, the name (empty for comments and
+    for elements that are skipped whole) and the attributes.  ``close`` is a ``>`` found earlier and is
+    returned anew, so that damaged pages are read once and not again for every tag."""
+    while (start := page.find("<", at)) >= 0:
+        if page.startswith("<!--", start):
+            stop = page.find("-->", start + 4)
+            return start, len(page) if stop < 0 else stop + 3, "", "", "", close
+        if close < start:
+            close = page.find(">", start)
+            if close < 0:
+                return None
+        if page.startswith(("<!", "<?"), start):
+            return start, close + 1, "", "", "", close
+        if found := _TAG.match(page, start):
+            rest = _REST_OF_TAG.match(page, found.end())
+            stop, name = rest.end() if rest else close + 1, found[2].lower()
+            attributes = page[found.end():stop - 1]
+            if name in _UNREAD:
+                if not found[1] and not (name == "svg" and attributes.endswith("/")):
+                    end = _UNREAD[name].search(page, stop)
+                    stop = end.end() if end else len(page)
+                name = ""
+            return start, stop, found[1], name, attributes, close
+        at = start + 1
+    return None
+
+
 def blocks(page: str) -> list[tuple[str, frozenset[str], int]]:
     """The page's non-empty text blocks in order: text, features and label.
 
@@ -80,37 +125,39 @@ def blocks(page: str) -> list[tuple[str, frozenset[str], int]]:
         parts.clear()
         linked = 0
 
-    at = 0
-    while markup := _MARKUP.search(page, at):
-        if markup.start() > at:
-            parts.append(page[at:markup.start()])
-            linked += in_link * (markup.start() - at)
-        at = markup.end()
-        tag = (markup[3] or "").lower()
+    at, close, open_ = 0, -1, Counter()
+    while markup := _markup(page, at, close):
+        start, stop, ending, tag, attributes, close = markup
+        if start > at:
+            parts.append(page[at:start])
+            linked += in_link * (start - at)
+        at = stop
         if not tag:
             continue
-        if tag == "head" and not markup[2]:
+        if tag == "head" and not ending:
             # The end tag can be left out: a head ends before the first thing that can't stand in it.
             while inside := _IN_HEAD.match(page, at):
                 at = inside.end()
         elif tag in _INLINE:
-            in_link = not markup[2] if tag == "a" else in_link
+            in_link = not ending if tag == "a" else in_link
         elif tag == "br":
             parts.append(" ")
-        elif markup[2]:
+        elif ending:
             close_block()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if open_[tag]:
+                ended = ""
+                while ended != tag:
+                    ended = stack.pop()[0]
+                    open_[ended] -= 1
         else:
             close_block()
             in_link = False
             if tag not in _VOID:
                 if stack[-1][0] in _SIBLINGS.get(tag, "").split():
-                    stack.pop()
-                attributes = markup[4][:-1]
+                    open_[stack.pop()[0]] -= 1
                 label = _LABEL.search(attributes)
-                stack.append((tag, stack[-1][1] | _element(tag, attributes),
+                open_[tag] += 1
+                stack.append((tag, _around(stack[-1][1], _element(tag, attributes)),
                               int(label[1] == "main") if label else stack[-1][2]))
     parts.append(page[at:])
     close_block()
@@ -130,7 +177,7 @@ class BlockLabeller:
         self.follow = follow.tolist()
 
     @classmethod
-    def train(cls, pages: Iterable[str], steps: int = 300, rate: float = 0.1, ridge: float = 1e-3) -> "BlockLabeller":
+    def train(cls, pages: Iterable[str], steps: int = 300, rate: float = 0.1, ridge: float = 1e-4) -> "BlockLabeller":
         """Fits the field to labelled pages; the number of pages bounds memory."""
         pages = [page for page in map(blocks, pages) if page]
         names = sorted({name for page in pages for _, features, _ in page for name in features})

@@ -64,11 +64,11 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     revisit = F.col("record_type") == "revisit"
     own = F.regexp_extract("declared_digest", "^sha1:(.*)$", 1)
     return rows.select(
-        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        F.col("metadata.fields")["page-id"].try_cast("long").alias("page_id"),
         F.when(revisit, F.col("metadata.fields")["payload-bytes"].cast("long"))
         .otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(revisit, own).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type",
-        F.regexp_extract("refers_to", "response:(-?[0-9]+)>", 1).try_cast(T.LongType()).alias("refers_to"))
+        F.regexp_extract("refers_to", "response:(-?[0-9]*):", 1).try_cast(T.LongType()).alias("refers_to"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,18 +12,18 @@ gzip files of a bounded number of records.
 import base64
 import gzip
 import hashlib
-import re
+import io
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from avialytics.operators.relational import broadcast_if_small
+
 END = "\r\n"
-_HEAD = re.compile(rb"\s*WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.DOTALL)
 _DATE = "2024-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("record_id string, record_type string, concurrent_to string, target_uri string, refers_to string, "
@@ -35,9 +35,9 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-@F.pandas_udf(StringType())
-def _digests(payload: pd.Series) -> pd.Series:
-    return payload.map(lambda text: payload_digest(text.encode()))
+@F.arrow_udf(StringType())
+def _digests(payload: pa.Array) -> pa.Array:
+    return pa.array([payload_digest(text.as_py()) for text in payload.cast(pa.binary())], pa.string())
 
 
 def _record(kind: str, record_id: Column, fields: list[tuple[str, Column | str]], block: Column) -> Column:
@@ -49,9 +49,10 @@ def _record(kind: str, record_id: Column, fields: list[tuple[str, Column | str]]
     return F.concat(F.lit("WARC/1.1" + END), F.concat_ws("", *head), F.lit(END), block)
 
 
-def _urn(kind: str, page: Column) -> Column:
-    """A stable record id, as a URN made of a page's id."""
-    return F.concat(F.lit(f"<urn:capture:{kind}:"), page.cast("string"), F.lit(">"))
+def _urn(kind: str, page: Column, row: Column) -> Column:
+    """A record id of its own for every row, as a URN that also names the page."""
+    return F.concat(F.lit(f"<urn:capture:{kind}:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"),
+                    row.cast("string"), F.lit(">"))
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, records_per_file: int = 3000) -> None:
@@ -59,38 +60,39 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, re
     which must not exist.
 
     The payload is the html in UTF-8, a null one empty.  Of equal payloads of at least
-    ``min_revisit_bytes``, the largest ``page_id`` is written as a response and the others
+    ``min_revisit_bytes``, the one with the largest ``page_id`` is written as a response and the others
     as revisits that refer to it, without the payload.  A null url is written as an empty
-    one, with line breaks percent-encoded.  Rows without a ``page_id`` can't be named and
-    are refused by the writer's caller: they are left out.  Rows that repeat a ``page_id``
-    are written once.
+    one, with line breaks percent-encoded.  Every row is written, also those without a ``page_id`` and those that
+    repeat one; of rows that share the largest one, the last is the response.
+
+    Rows are numbered where they are read.  ``pages`` is read twice and must give the same rows in the same
+    partitions, as a stored table does.  Only digests and ids are shuffled; pages are not, unless there are too
+    many different repeated payloads to broadcast their digests.
     """
     url = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("")), "\r", "%0D"), "\n", "%0A")
-    known = pages.where(F.col("page_id").isNotNull()).select(
-        "page_id", url.alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    prints = known.select("page_id", F.octet_length("html").cast("long").alias("bytes"),
-                          _digests("html").alias("digest"))
-    latest = (prints.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest", "bytes")
-              .agg(F.max("page_id").alias("response_id")))
-    prints = prints.join(latest, ["digest", "bytes"], "left").groupBy("page_id").agg(
-        F.max_by(F.struct("digest", "bytes", "response_id"), F.struct("digest", "bytes")).alias("print"))
-    named = known.join(prints, "page_id").select("*", "print.*").where(
-        F.octet_length("html") == F.col("bytes"))
-    revisit = F.coalesce(F.col("response_id") != F.col("page_id"), F.lit(False))
-
-    capture, target = _urn("response", F.col("page_id")), ("WARC-Target-URI", F.col("url"))
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", url.alias("url"), html.alias("html"), F.monotonically_increasing_id().alias("row"),
+                        _digests(html).alias("digest"))
+    repeated = (rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
+                .agg(F.count(F.lit(1)).alias("captures"), F.max(F.struct("page_id", "row")).alias("latest"))
+                .where("captures > 1").select("digest", "latest"))
+    named = rows.join(broadcast_if_small(repeated), "digest", "left").withColumn("bytes", F.octet_length("html"))
+    revisit = F.coalesce(F.col("latest.row") != F.col("row"), F.lit(False))
+
+    own = F.col("page_id"), F.col("row")
+    capture, target = _urn("response", *own), ("WARC-Target-URI", F.col("url"))
     digest = F.concat(F.lit("sha1:"), F.col("digest"))
     http = F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}{END}")
     about = [target, ("WARC-Payload-Digest", digest), ("Content-Type", "application/http;msgtype=response")]
     response = _record("response", capture, about, F.concat(http, F.col("html")))
     repeat = _record("revisit", capture, [*about, ("WARC-Profile", IDENTICAL), (
-        "WARC-Refers-To", _urn("response", F.col("response_id")))], http)
-    request = _record("request", _urn("request", F.col("page_id")), [
+        "WARC-Refers-To", _urn("response", F.col("latest.page_id"), F.col("latest.row")))], http)
+    request = _record("request", _urn("request", *own), [
         target, ("WARC-Concurrent-To", capture), ("Content-Type", "application/http;msgtype=request")],
         F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{END}{END}")))
-    metadata = _record("metadata", _urn("metadata", F.col("page_id")), [
+    metadata = _record("metadata", _urn("metadata", *own), [
         target, ("WARC-Concurrent-To", capture), ("Content-Type", "application/warc-fields")],
-        F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(f"{END}payload-bytes: "),
+        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(f"{END}payload-bytes: "),
                  F.col("bytes").cast("string"), F.lit(END)))
     records = named.select(F.explode(F.array(F.when(revisit, repeat).otherwise(response), request, metadata))
                            .alias("value"))
@@ -104,34 +106,41 @@ def _fields(lines: bytes) -> dict[str, str]:
             for name, _, value in pairs}
 
 
-def parse_archive(content: bytes) -> Iterator[tuple]:
+def parse_archive(content: bytes, name: str = "") -> Iterator[tuple]:
     """The records of one archive, plain or gzip, in the columns of ``RECORDS``.
 
-    Lengths are taken from ``Content-Length``, so payloads may hold anything, even record
-    heads.  What follows a damaged record up to the end of the file is given up.
+    The archive is unpacked one record at a time.  Lengths are taken from ``Content-Length``, so payloads may hold
+    anything, even record heads.  Where an archive is damaged, its rest can't be read; a last record of type
+    ``damaged`` then has the archive's ``name`` as its target.
     """
+    stream = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
-        try:
-            content = gzip.decompress(content)
-        except (EOFError, OSError, zlib.error):
-            return
-    at = 0
-    while head := _HEAD.match(content, at):
-        fields = _fields(head[1])
-        length = fields.get("content-length", "")
-        if not length.isdecimal() or head.end() + int(length) > len(content):
-            return
-        at = head.end() + int(length)
-        block, kind = content[head.end():at], fields.get("warc-type")
-        own, payload = {}, block
-        if fields.get("content-type", "").startswith("application/http"):
-            http, _, payload = block.partition(b"\r\n\r\n")
-            own = _fields(http)
-        elif kind == "metadata":
-            own = _fields(block)
-        yield (fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-target-uri"),
-               fields.get("warc-refers-to"), fields.get("warc-payload-digest"), payload_digest(payload),
-               len(payload), list(own.items()), payload)
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    try:
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            head = []
+            if not line.startswith(b"WARC/1."):
+                raise ValueError("no record begins here")
+            while (line := stream.readline()).strip():
+                head.append(line)
+            fields = _fields(b"".join(head))
+            length = int(fields["content-length"])
+            block, kind = stream.read(length), fields.get("warc-type")
+            if len(block) < length:
+                raise EOFError("the last record is cut short")
+            own, payload = {}, block
+            if fields.get("content-type", "").startswith("application/http"):
+                http, _, payload = block.partition(b"\r\n\r\n")
+                own = _fields(http)
+            elif kind == "metadata":
+                own = _fields(block)
+            yield (fields.get("warc-record-id"), kind, fields.get("warc-concurrent-to"), fields.get("warc-target-uri"),
+                   fields.get("warc-refers-to"), fields.get("warc-payload-digest"), payload_digest(payload),
+                   len(payload), list(own.items()), payload)
+    except (EOFError, KeyError, OSError, ValueError, zlib.error):
+        yield None, "damaged", None, name, None, None, None, None, [], None
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +148,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 "payload": pa.binary()}
     names = [column.split()[0] for column in RECORDS.split(", ")]
     for batch in batches:
-        for content in batch.column("content"):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             rows, held = [], 0
-            for record in parse_archive(content.as_py()):
+            for record in parse_archive(content.as_py(), path):
                 rows.append(record)
-                held += record[7]
+                held += record[7] or 0
                 if held > 1 << 24:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(column, kinds.get(name, text)) for name, column in zip(names, zip(*rows))], names)
@@ -154,8 +163,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the archives in ``folder``, one row each.  A task holds one file."""
-    return (spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_parse, RECORDS))
+    """All records of the archives in ``folder``, one row each.  A task holds one packed file, and tells of damaged ones
+    by a record of type ``damaged``."""
+    return (spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(_parse, RECORDS))
 
 
 def captures(records: DataFrame) -> DataFrame:
