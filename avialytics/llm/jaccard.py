@@ -13,6 +13,7 @@ its transpose.  Only blocks of that product that can hold a similar pair are com
   their sizes call for are discarded.  Of the rest, a tile returns just enough links to keep
   its connected documents together, so a large group of near copies gives a link for each
   document, not for each pair.
+* Very large groups are compared in rounds that leave out pairs connected before.
 
 How many documents hold an n-gram is counted for a part of all hash values, several times as many
 as a document needs rare ones; n-grams outside it are chosen last.  Most documents have enough
@@ -194,22 +195,70 @@ def _links(percent: int):
     return tiles
 
 
+# A document's weight in a tile: long ones count as several.
+_WEIGHT = "greatest(1D, n_ngrams / 2000)"
+
+
 def _dealt(buckets: DataFrame, tile_rows: int) -> DataFrame:
     """Each group's documents, once for every pair of tiles they take part in, and the ``cell``
-    that works on the pair.  The cells follow the number of these rows, so a larger group means
-    more cells and not larger ones."""
-    tiles = F.ceil(F.col("members") / tile_rows)
-    tile = F.pmod(F.xxhash64("doc_id", "bucket"), tiles)
-    spread = (buckets.withColumn("tile", tile)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    that works on the pair.
+
+    A tile holds about ``tile_rows`` documents, one of over 2,000 n-grams counting as several.  Two tiles of
+    documents that are ``settled``, so connected with each other already, are no pair.  The number of cells
+    follows what there is to compare, so a larger group means more cells and not larger ones."""
+    groups = buckets.groupBy("bucket").agg(*[F.coalesce(F.sum(F.when(part, F.expr(_WEIGHT))), F.lit(0.0)).alias(name) for name, part in
+                                             (("open_weight", ~F.col("settled")), ("settled_weight", F.col("settled")))])
+    groups = saved(groups.withColumns({"open_tiles": F.ceil(F.col("open_weight") / tile_rows),
+                                       "settled_tiles": F.ceil(F.col("settled_weight") / tile_rows)}))
+    place, every = F.xxhash64("doc_id", "bucket"), F.col("open_tiles") + F.col("settled_tiles")
+    tile = F.when(F.col("settled"), F.col("open_tiles") + F.pmod(place, F.nullif("settled_tiles", F.lit(0)))).otherwise(
+        F.pmod(place, F.nullif("open_tiles", F.lit(0))))
+    others = F.when(F.col("settled"), F.col("open_tiles")).otherwise(every)
+    spread = (buckets.join(groups, "bucket").withColumn("tile", tile).where(others > 0)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
               .select("bucket", "doc_id", "tile", F.least("tile", "other").alias("row_tile"),
                       F.greatest("tile", "other").alias("column_tile")))
-    cells = max(8, math.ceil((buckets.agg(F.sum(tiles)).first()[0] or 0) / 8192))
+    work = F.sum(every * F.col("open_weight") + F.col("open_tiles") * F.col("settled_weight"))
+    cells = max(8, math.ceil((groups.agg(work).first()[0] or 0) / (8 * tile_rows)))
     return spread.withColumn("cell", F.pmod(F.xxhash64("bucket", "row_tile", "column_tile"), F.lit(cells)))
 
 
+def _links_within(buckets: DataFrame, sets: DataFrame, percent: int, tile_rows: int, joint_rows: int) -> DataFrame:
+    """Enough links to connect all similar documents of each group.
+
+    In groups of up to ``joint_rows`` every pair is compared.  In a larger one, small parts come first, each by
+    itself; most near copies are connected then.  One document of each connected set is compared
+    with those of the others.  What is connected with the largest set by now needs no more comparisons within it: only
+    the remaining documents meet all others.
+    """
+    def compared(groups: DataFrame) -> DataFrame:
+        return saved(_dealt(groups, tile_rows).join(sets.select("doc_id", "ngrams"), "doc_id")
+                     .groupBy("cell").applyInArrow(_links(percent), "left long, right long"))
+
+    def connected(links: DataFrame) -> DataFrame:
+        own = connected_components(links).withColumnRenamed("node", "doc_id")
+        return saved(large.join(own, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+
+    groups = saved(buckets.groupBy("bucket").agg(F.sum(F.expr(_WEIGHT)).alias("weight")).where(F.col("weight") > joint_rows))
+    buckets = buckets.withColumn("settled", F.lit(False))
+    links = compared(buckets.join(groups, "bucket", "left_anti"))
+    if groups.isEmpty():
+        return links
+    large = saved(buckets.join(groups, "bucket"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(2 * F.col("weight") / tile_rows))
+    links = links.unionByName(compared(large.withColumn("bucket", F.xxhash64("bucket", part))))
+    heads = connected(links).groupBy("bucket", "component").agg(F.min(F.struct("doc_id", "n_ngrams")).alias("head"))
+    links = links.unionByName(compared(heads.select("bucket", "head.*", F.lit(False).alias("settled"))))
+    known = connected(links)
+    largest = (known.groupBy("bucket", "component").count().groupBy("bucket")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+               .where("components > 1"))
+    rest = known.join(largest, "bucket").withColumn("settled", F.col("component") == F.col("largest"))
+    return links.unionByName(compared(rest.select("bucket", "doc_id", "n_ngrams", "settled")))
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, tile_rows: int = 512, joint_rows: int = 8192,
-                      block_bytes: int = 1 << 25) -> DataFrame:
+                      block_bytes: int = 1 << 24) -> DataFrame:
     """Groups documents linked by a similarity of at least ``percent`` / 100.
 
     Words are separated by ASCII white space and compared with A-Z lower-cased.  A document's set
@@ -224,7 +273,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, t
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 1
-    shards = max(8, math.ceil(size / block_bytes))
+    # A shard holds its keys several times over while it adds them up, so it is smaller than a block.
+    shards = max(8, math.ceil(4 * size / block_bytes))
     known = np.uint64(min(0.9, 3 * (100 - percent) / 100) * 2.0 ** 64)
     blocks = saved(texts.mapInArrow(_split(words, known, shards, block_bytes), ROWS))
     answers = blocks.where("part = 'ngram'").groupBy("shard").applyInArrow(_shared_ngrams, ROWS)
@@ -241,22 +291,19 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, t
     shared = (rarest.groupBy("ngram").agg(F.count(F.lit(1)).alias("members"),
                                           F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("list"))
               .where("members > 1").groupBy("members", "list").agg(F.min("ngram").alias("ngram")))
-    buckets = saved(rarest.join(shared.select("ngram", "members"), "ngram")
-                    .select(F.col("ngram").alias("bucket"), "doc_id", "members"))
+    buckets = saved(rarest.join(shared.select("ngram"), "ngram")
+                    .select(F.col("ngram").alias("bucket"), "doc_id"))
 
     # Groups that overlap are worked on as one while that is small enough, so that a document
     # whose many rare n-grams name as many groups is sent once.
     first = buckets.groupBy("bucket").agg(F.min("doc_id").alias("left"))
     whole = connected_components(buckets.join(first, "bucket").select("left", F.col("doc_id").alias("right")))
     small = (whole.join(whole.groupBy("component").agg(F.count(F.lit(1)).alias("joint")), "component")
-             .where(F.col("joint") <= joint_rows).select(F.col("node").alias("doc_id"), "component", "joint"))
-    buckets = saved(buckets.join(small, "doc_id", "left").select(
-        F.coalesce("component", "bucket").alias("bucket"), "doc_id", F.coalesce("joint", "members").alias("members"))
-        .distinct())
-
-    sets = rows.where("ngrams is not null").select("doc_id", "ngrams").dropDuplicates(["doc_id"])
-    links = (_dealt(buckets, tile_rows).join(sets, "doc_id")
-             .groupBy("cell").applyInArrow(_links(percent), "left long, right long"))
+             .where(F.col("joint") <= joint_rows).select(F.col("node").alias("doc_id"), "component"))
+    buckets = buckets.join(small, "doc_id", "left").select(F.coalesce("component", "bucket").alias("bucket"), "doc_id")
+    sets = rows.where("ngrams is not null").dropDuplicates(["doc_id"]).select("doc_id", "n_ngrams", "ngrams")
+    buckets = saved(buckets.distinct().join(sets.select("doc_id", "n_ngrams"), "doc_id"))
+    links = _links_within(buckets, sets, percent, tile_rows, joint_rows)
 
     grouped = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     named = (classes.join(grouped, "doc_id", "left")

@@ -1,17 +1,20 @@
 """The text operators on small rows built here, against plain Python versions."""
 
+import base64
 import collections
+import gzip
 import hashlib
 import math
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from avialytics.llm import (context_tree, exact_dedup, jaccard, line_dedup, main_text, mixing, packing, quality, top_k,
-                            warc)
+from avialytics.llm import (context_tree, exact_dedup, jaccard, line_dedup, main_text, mixing, packing, quality, queries,
+                            top_k, warc)
 from avialytics.llm.columns import word_count
 from avialytics.llm.components import connected_components
 from avialytics.llm.labelled_pages import labelled_pages
@@ -106,11 +109,39 @@ def test_archives_round_trip(spark, tmp_path):
     warc.write_archives(table, str(tmp_path / "out"))
     rows = {int(row.metadata.fields["page-id"]): row for row in
             warc.captures(warc.read_records(spark, str(tmp_path / "out"))).collect()}
-    assert len(rows) == 4 and rows[1].record_type == "revisit" and "response:2" in rows[1].refers_to
+    assert len(rows) == 4 and rows[1].record_type == "revisit" and rows[1].refers_to == rows[2].record_id
     assert bytes(rows[4].payload).decode() == pages[3][2] and rows[3].payload_bytes == 0
     assert rows[2].request.target_uri == "u%0D%0AX: y"
 
 
+def test_every_page_comes_back_from_the_archives(spark, tmp_path):
+    # Pages without an id, with a repeated one, and repeated whole.
+    pages = [(1, "u", "one"), (1, "u", "other"), (5, "u", "one"), (5, "u", "one"), (None, "u", "one"), (None, "u", None),
+             (None, None, "ünique"), (7, "u", ""), (8, "u", "long " * 300_000)]
+    table = spark.createDataFrame([(*page, 0) for page in pages], "page_id long, url string, html string, row int")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    got = [tuple(row) for row in queries.archived_captures(spark, str(tmp_path)).collect()]
+    expected = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        largest = max((other for other, _, text in pages if (text or "") == (html or "")), key=lambda other: (other is not None, other))
+        first = largest == page_id and not any(row[0] == page_id and row[1] == len(payload) and row[3] == "response" for row in expected)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                         *(("response", None) if first else ("revisit", largest))))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    table.limit(0).write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert queries.archived_captures(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_damaged_archives_are_reported():
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    whole = gzip.compress(record * 2000)
+    assert [row[1] for row in warc.parse_archive(whole)] == ["resource"] * 2000
+    for broken in (whole[:-20], record * 2000 + record[:-6], record * 2000 + b"more"):
+        *read, last = warc.parse_archive(broken, "name")
+        assert len(read) > 1000 and last[1] == "damaged" and last[3] == "name"
+
+
 def test_text_likelihoods(documents, empty):
     rows = context_tree.text_likelihoods(documents, F.col("doc_id") != 8, block_bytes=1 << 16).collect()
     assert len(rows) == len(ROWS) and all(row.score < 0 for row in rows)
@@ -207,11 +238,21 @@ def test_similar_documents_match_all_pairs(spark, empty):
     assert jaccard.similar_documents(empty).count() == 0
 
 
-def test_a_large_group_is_dealt_to_more_cells(spark):
-    group = spark.range(2400).select(F.lit(1).alias("bucket"), F.col("id").alias("doc_id"), F.lit(2400).alias("members"))
-    dealt = jaccard._dealt(group, tile_rows=16)
+@pytest.mark.parametrize("n_ngrams, tile_rows", [(2000, 16), (20_000, 160)])
+def test_a_large_group_is_dealt_to_more_cells(spark, n_ngrams, tile_rows):
+    group = spark.range(2400).select(F.lit(1).alias("bucket"), F.col("id").alias("doc_id"), F.lit(n_ngrams).alias("n_ngrams"), F.lit(False).alias("settled"))
+    dealt = jaccard._dealt(group, tile_rows)
     sizes = [row["count"] for row in dealt.groupBy("cell").count().collect()]
-    assert sum(sizes) == 2400 * 150 and max(sizes) < 2 * 8192
+    weight = n_ngrams // 2000
+    assert sum(sizes) == 2400 * 150 and max(sizes) * weight < 4 * 8 * tile_rows
+    assert dealt.groupBy("row_tile", "column_tile").count().agg(F.max("count")).first()[0] * weight < 5 * tile_rows
+
+
+def test_work_on_near_copies_grows_with_their_number(spark):
+    # All but 20 documents are connected already: only those 20 meet the others.
+    group = spark.range(2400).select(F.lit(1).alias("bucket"), F.col("id").alias("doc_id"), F.lit(5).alias("n_ngrams"), (F.col("id") >= 20).alias("settled"))
+    assert jaccard._dealt(group, 100).count() == 2380 + 20 * 25
+    assert jaccard._dealt(group.where("settled"), 100).count() == 0
 
 
 def test_components_of_a_chain(spark):
@@ -252,8 +293,38 @@ def test_text_after_open_heads_and_empty_drawings(page):
     assert [text for text, _, _ in main_text.blocks(page)] == ["Some text here."]
 
 
-def test_main_text_on_unseen_pages(spark):
-    labeller = main_text.BlockLabeller.train(labelled_pages())
+@pytest.fixture(scope="module")
+def labeller():
+    return main_text.BlockLabeller.train(labelled_pages())
+
+
+ARTICLE = "<h1>The title here</h1><p>First paragraph of the article, with some words.</p>{}<p>Second one, which ends the text.</p>"
+
+
+# Invented boxes of a page that are no part of its article.
+@pytest.mark.parametrize("box", [
+    "<nav><a href=/>Home</a> <a href=/b>About us</a></nav>", "<ul class='menu'><li><a href=/>Home</a><li><a href=/x>News</a></ul>",
+    "<form><p>Sign up for our letter</p><input><button>Send</button></form>", "<select><option>One<option>Two</select>",
+    "<aside><p>Read this other story too.</p></aside>", '<div class="advert"><p>Buy our new shoes today.</p></div>',
+    "<header>My site</header>", "<footer>Copyright 2020</footer>", "<div class='cookie-banner'><p>We use cookies.</p></div>",
+    "<section id=comments><p>Nice article, thanks!</p><p>I disagree with all of it.</p></section>", "<title>Some page title</title>"])
+def test_boxes_in_and_around_an_article(labeller, box):
+    text = "The title here First paragraph of the article, with some words. Second one, which ends the text."
+    for element in ("article", "main", "div class=content"):
+        page = f"{box}<{element}>{ARTICLE.format(box)}</{element.split()[0]}>{box}"
+        for frame in ("{}", "<body>{}", "<html><body>{}</body></html>"):
+            assert labeller.text(frame.format(page)) == text
+
+
+@pytest.mark.parametrize("part", ["<script ", "<!-- ", "<a ", "<p '", "<head><script ", "<svg/", '<a b="', "<", "</script>"])
+def test_damaged_markup_is_read_once(part):
+    # Read anew for every tag, a megabyte would take minutes.
+    start = time.monotonic()
+    main_text.blocks(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 20
+
+
+def test_main_text_on_unseen_pages(spark, labeller):
     wrong = total = 0
     for page in labelled_pages(100, seed=9):
         found = main_text.blocks(page)
