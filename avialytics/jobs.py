@@ -1,6 +1,6 @@
 """One entry per job, taking ``(spark, folder)`` where ``folder`` holds the eight
-tables as ``{name}.parquet``.  Each returns a lazy DataFrame with the job's default
-parameters; call the functions in :mod:`avialytics.plans` directly to change them.
+tables as ``{name}.parquet``.  Each returns a DataFrame with the job's default
+parameters, some after running Spark jobs of their own; call the functions in :mod:`avialytics.plans` directly to change them.
 
 Jobs that write (``ingest_airline_tables``, ``flight_economics_by_city``) put their
 output below the shared work folder named by ``spark.checkpoint.dir``, or below an
