@@ -25,13 +25,13 @@ def exact_minutes(start: str | Column, end: str | Column) -> Column:
 
 
 def checked_legs(t: AirlineTables) -> DataFrame:
-    """Every (``ticket_no``, ``flight_id``) that was sold or boarded, once, with its fare
-    ``amount`` (null if never sold) and whether it was ``boarded``."""
-    sold = t.ticket_flights.select("ticket_no", "flight_id", "amount", F.lit(False).alias("boarded"))
+    """Every (``ticket_no``, ``flight_id``) that was sold or boarded, once: whether it was ``sold`` and ``boarded``, and its
+    fare ``amount``."""
+    sold = t.ticket_flights.select("ticket_no", "flight_id", "amount", F.lit(True).alias("sold"), F.lit(False).alias("boarded"))
     passes = t.boarding_passes.select("ticket_no", "flight_id", F.lit(None).cast("decimal(10,2)").alias("amount"),
-                                      F.lit(True).alias("boarded"))
+                                      F.lit(False).alias("sold"), F.lit(True).alias("boarded"))
     return sold.unionByName(passes).groupBy("ticket_no", "flight_id").agg(
-        F.max("amount").alias("amount"), F.max("boarded").alias("boarded"))
+        *[F.max(name).alias(name) for name in ("amount", "sold", "boarded")])
 
 
 def connection_times(t: AirlineTables) -> DataFrame:
@@ -97,7 +97,7 @@ WHERE place = 1 GROUP BY ALL
 
 def route_no_shows(t: AirlineTables) -> DataFrame:
     """Sold legs of departed flights, and those without a boarding pass, per directed route."""
-    per_flight = checked_legs(t).where(F.col("amount").isNotNull()).groupBy("flight_id").agg(
+    per_flight = checked_legs(t).where("sold").groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("sold"), F.count_if(~F.col("boarded")).alias("missing"))
     departed = unique_flights(t.flights.where(F.col("actual_departure").isNotNull()), ["flight_id", *ROUTE])
     return (departed.join(per_flight, "flight_id").groupBy(*ROUTE)
@@ -126,7 +126,7 @@ def passenger_mileage(t: AirlineTables) -> DataFrame:
     lengths = all_route_distances(t).select(*ROUTE, "route_length")
     flights = unique_flights(t.flights, ["flight_id", *ROUTE]).join(lengths, list(ROUTE), "left").select(
         "flight_id", F.coalesce("route_length", F.lit(0.0)).alias("route_length"))
-    flown = checked_legs(t).where(F.col("amount").isNotNull() & F.col("boarded"))
+    flown = checked_legs(t).where("sold and boarded")
     per_ticket = flown.join(flights, "flight_id").groupBy("ticket_no").agg(
         F.count(F.lit(1)).alias("legs"), F.sum("route_length").alias("km"), F.sum("amount").alias("fares"))
     return (t.tickets.select("ticket_no", "passenger_id").distinct().join(per_ticket, "ticket_no")

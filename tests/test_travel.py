@@ -81,3 +81,9 @@ def test_empty_tables_give_no_rows(spark):
     for job in (travel.connection_times, travel.booking_lead_times, travel.route_no_shows, travel.passenger_mileage,
                 travel.cancelled_flight_rebooking, travel.fuel_plan_vs_actual):
         assert job(t).collect() == []
+
+
+def test_a_leg_without_a_recorded_fare_was_sold(spark):
+    t = tables(spark, ticket_flights=[{"ticket_no": "T1", "flight_id": 1, "fare_conditions": "Economy"}], boarding_passes=[boarding("T2", 1)],
+               flights=[flight(1, act_dep="2017-01-10 10:00:00")])
+    assert rows(travel.route_no_shows(t)) == [("AAA", "BBB", 1, 1, 1.0)]
