@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avialytics.plans import economics, history, operations, quality, questions, report, timetable, travel
+from avialytics.plans import economics, history, operations, passengers, planning, quality, questions, report, timetable, travel
 from avialytics.session import folder_digest, shared_work_dir
 from avialytics.sources import ingest
 from avialytics.sources.tables import load_tables
@@ -319,6 +319,32 @@ def fuel_plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return travel.fuel_plan_vs_actual(load_tables(spark, folder))
 
 
+# Planning, and what tickets say about passengers.
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.revenue_subtotals(load_tables(spark, folder))
+
+
+def fuel_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.fuel_price_trend(load_tables(spark, folder))
+
+
+def load_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.load_forecast(load_tables(spark, folder))
+
+
+def cheapest_aircraft_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.cheapest_aircraft_by_route(load_tables(spark, folder))
+
+
+def passenger_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return passengers.passenger_identities(load_tables(spark, folder))
+
+
+def frequent_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    return passengers.frequent_itineraries(load_tables(spark, folder))
+
+
 # Flights in time, and stored tables that later questions build on.
 
 def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:

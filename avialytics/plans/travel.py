@@ -187,18 +187,27 @@ FROM pairs p LEFT JOIN sold n ON n.flight_id = p.next_flight_id WHERE place = 1
 """
 
 
-def fuel_plan_vs_actual(t: AirlineTables) -> DataFrame:
-    """Planned fuel cost of every departed flight against what its fuel deliveries cost.
+def fuelled_flights(t: AirlineTables) -> DataFrame:
+    """Every departed flight between known airports on a known aircraft, with its ``route_length`` and the ``litres`` taken on
+    and roubles ``paid`` for them.
 
-    Corrections are negative deliveries and lower both sums.  A flight that took no fuel has
-    0.  Flights with an unknown airport or aircraft have no plan and are left out.
+    Corrections are negative deliveries and lower both sums.  A flight that took no fuel has 0.
     """
     departed = unique_flights(t.flights.where(F.col("actual_departure").isNotNull()), ["flight_id", "aircraft_code", *ROUTE])
-    planned = attach_route(departed.join(known_codes(t.aircrafts, "aircraft_code"), "aircraft_code", "left_semi"), t.airports)
+    routed = attach_route(departed.join(known_codes(t.aircrafts, "aircraft_code"), "aircraft_code", "left_semi"), t.airports)
     bought = t.fuel_uplifts.select("uplift_id", "flight_id", "litres", "amount").distinct().groupBy("flight_id").agg(
         F.sum("litres").alias("litres"), F.sum("amount").alias("paid"))
+    return routed.join(bought, "flight_id", "left").select(
+        "flight_id", "aircraft_code", "route_length", F.coalesce("litres", F.lit(0)).cast("long").alias("litres"),
+        F.coalesce("paid", F.lit(0)).cast("decimal(20,2)").alias("paid"))
+
+
+def fuel_plan_vs_actual(t: AirlineTables) -> DataFrame:
+    """Planned fuel cost of every departed flight against what its fuel deliveries cost.
+
+    Flights with an unknown airport or aircraft have no plan and are left out.
+    """
     plan = F.col("route_length") * fuel_l_km(F.col("aircraft_code")) * F.lit(FUEL_PRICE_R_PER_L)
-    return planned.join(bought, "flight_id", "left").select(
-        "flight_id", "aircraft_code", plan.alias("fuel_r_plan"), F.coalesce("litres", F.lit(0)).cast("long").alias("litres"),
-        F.coalesce("paid", F.lit(0)).cast("decimal(20,2)").alias("fuel_r_actual")
+    return fuelled_flights(t).select(
+        "flight_id", "aircraft_code", plan.alias("fuel_r_plan"), "litres", F.col("paid").alias("fuel_r_actual")
     ).withColumn("overrun", F.col("fuel_r_actual").cast("double") - F.col("fuel_r_plan"))

@@ -20,7 +20,7 @@ def normalise(value):
     if isinstance(value, float):
         return "nan" if math.isnan(value) else round(value, 6)
     if isinstance(value, decimal.Decimal):
-        return str(value.quantize(decimal.Decimal("0.01")))
+        return str(value.quantize(decimal.Decimal("0.0001")))
     return value
 
 
