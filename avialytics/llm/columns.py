@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from avialytics.operators.relational import broadcast_threshold
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,3 +62,21 @@ def saved(frame: DataFrame) -> DataFrame:
     """``frame`` written once to the shared checkpoint folder, so that later steps and
     retries after a lost executor read it instead of computing it again."""
     return frame.checkpoint(eager=True)
+
+
+def measured_side(frame: DataFrame, content: Column) -> DataFrame:
+    """``frame`` saved, for looking up many rows by a key that a large share of them may have.
+
+    ``content`` gives the bytes that a row's texts and lists take.  If all rows fit the session's broadcast
+    threshold, the frame is marked for broadcast and the rows stay where they are.  Otherwise both sides are
+    shuffled for the join alone, so that adaptive execution can split a busy key."""
+    frame = saved(frame)
+    total = frame.agg(F.sum(content + 64)).first()[0] or 0
+    return F.broadcast(frame) if total <= broadcast_threshold(frame) else frame
+
+
+def set_aside(frame: DataFrame) -> tuple[list[Column], list[Column]]:
+    """The columns of ``frame`` under numbered names, and these under their first names again, so that they can't
+    clash with what an operator adds in between."""
+    numbered = [(name, f"own_{number}") for number, name in enumerate(frame.columns)]
+    return [F.col(name).alias(own) for name, own in numbered], [F.col(own).alias(name) for name, own in numbered]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avialytics.llm.columns import WHITE_SPACE, saved, text_or_empty, utf8_rows
+from avialytics.llm.columns import WHITE_SPACE, measured_side, saved, text_or_empty, utf8_rows
 
 _BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint32)
 LONGEST_CHUNK = 1 << 16
@@ -67,29 +67,32 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document with the document that stands for its text.
 
     Texts are equal when they are identical after every run of ASCII white space becomes
-    one space; null counts as empty.  Of equal texts the smallest ``doc_id`` stays; a null
-    id sorts last and is never kept beside others.  Repeated rows count as copies.
+    one space; null counts as empty.  Of equal texts the smallest ``doc_id`` stays, and one row
+    only if several have it; a null id sorts last.  Repeated rows count as copies.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the
     normalised text.  Other columns are ignored; an empty table gives no rows.
+
+    Copies are counted where they are read, and only texts with copies are looked up again.
     """
     normalised = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.regexp_replace(text_or_empty(), WHITE_SPACE, " ").alias("text"))
     recipes = saved(normalised.mapInArrow(
-        _recipes, "doc_id long, chunks array<long>, digests array<binary>, text_sha256 string"))
+        _recipes, "doc_id long, chunks array<long>, digests array<binary>, text_sha256 string")
+        .withColumn("row", F.monotonically_increasing_id()))
 
     pairs = recipes.select(F.explode(F.arrays_zip("chunks", "digests")).alias("chunk")).select("chunk.*")
-    clashes = (pairs.distinct().groupBy("chunks").count().where("count > 1").select("chunks"))
-    clashing = (recipes.select("text_sha256", F.explode("chunks").alias("chunks"))
-                .join(clashes, "chunks", "left_semi").select("text_sha256").distinct()
-                .withColumn("clash", F.lit(True)))
-    verified = recipes.join(clashing, "text_sha256", "left").select(
-        "doc_id", "text_sha256", "chunks", F.when(F.col("clash"), F.col("digests")).alias("digests"))
-    recipe = F.struct("chunks", F.coalesce("digests", F.array().cast("array<binary>")).alias("digests"))
-    verified = verified.select("doc_id", "text_sha256", recipe.alias("recipe"))
-    groups = verified.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"),
-                                            F.count(F.lit(1)).alias("group_size"))
-    return verified.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256")
+    clashes = measured_side(pairs.distinct().groupBy("chunks").count().where("count > 1").select("chunks"), F.lit(8))
+    clashing = measured_side(recipes.select("text_sha256", F.explode("chunks").alias("chunks"))
+                             .join(clashes, "chunks", "left_semi").select("text_sha256").distinct()
+                             .withColumn("clash", F.lit(True)), F.lit(64))
+    recipe = F.struct("chunks", F.when(F.col("clash"), F.col("digests")).otherwise(F.array().cast("array<binary>")).alias("digests"))
+    verified = recipes.join(clashing, "text_sha256", "left").select("doc_id", "row", "text_sha256", recipe.alias("recipe"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row"))
+    groups = measured_side(
+        verified.groupBy("recipe").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"),
+        8 * F.size("recipe.chunks") + 32 * F.size("recipe.digests"))
+    return verified.join(groups, "recipe", "left").select(
+        "doc_id", F.coalesce("first.doc_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"), "text_sha256")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from avialytics.llm.columns import text_or_empty, utf8_rows
+from avialytics.llm.columns import measured_side, set_aside, text_or_empty, utf8_rows
 
 _SEGMENT = 1 << 16
 _WHITE = b" \t\n\x0b\f\r"
@@ -141,17 +141,18 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 10, min_chars
                 .groupBy("key").agg(F.count(F.lit(1)).alias("documents"),
                                     F.min(F.struct("doc_id", "text_hash")).alias("first"))
                 .where(F.col("documents") >= min_documents))
+    repeated = measured_side(repeated, F.length("key"))
     dropped = suspects.join(repeated, "key")
     if keep_first:
         dropped = dropped.where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
     dropped = (dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped_lines"))
                .withColumnsRenamed({"doc_id": "dropped_doc", "text_hash": "dropped_hash"}))
-    whole = documents.withColumn("text", text_or_empty())
+    aside, back = set_aside(documents.drop("text"))
+    whole = documents.select(*aside, "doc_id", text_or_empty().alias("text"))
     same = (F.xxhash64(whole["text"]) == dropped["dropped_hash"]) & whole["doc_id"].eqNullSafe(dropped["dropped_doc"])
     kept = whole.join(dropped, same, "left")
     lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     return kept.select(
-        *[F.col(name) for name in documents.columns if name != "text"],
-        _without_lines("text", "dropped_lines").alias("text"), lines.cast("long").alias("n_lines"),
+        *back, _without_lines("text", "dropped_lines").alias("text"), lines.cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped")
     ).select(*documents.columns, "n_lines", "n_dropped")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from avialytics.llm.columns import set_aside
 from avialytics.operators.relational import broadcast_if_small
 
 # Cells of the seeded order, per source: their sums bound what a source's window reads.
@@ -56,7 +57,9 @@ def mix_sources(documents: DataFrame, size: Column, weight: Column, seed: int =
     Returns the columns of ``documents`` with ``size``, ``source_size``, ``target`` (the
     source's) and ``taken``: the repetitions' total size, ``max_epochs`` times ``size`` at most.
     """
-    measured = documents.drop("size", "source_size", "target", "taken").withColumn("size", size.cast("long"))
+    documents = documents.drop("size", "source_size", "target", "taken")
+    aside, back = set_aside(documents)
+    measured = documents.select(*aside, "doc_id", "source", size.cast("long").alias("size"))
     cell = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(_CELLS))
     keyed = measured.withColumn("cell", cell)
     cells = keyed.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
@@ -92,5 +95,5 @@ def mix_sources(documents: DataFrame, size: Column, weight: Column, seed: int =
     clear = placed.where(~F.coalesce(at_cut, F.lit(False))).withColumn(
         "more", F.when(F.coalesce(F.col("cell") < F.col("cut_cell"), F.col("extra") > 0), F.col("size")).otherwise(0))
     return clear.unionByName(beside).select(
-        *measured.columns, "source_size", "target",
+        *back, "size", "source_size", "target",
         (F.col("whole") * F.col("size") + F.col("more")).cast("long").alias("taken"))
