@@ -72,6 +72,8 @@ def mix_sources(documents: DataFrame, size: Column, weight: Column, seed: int =
     targets = (targets.withColumn("whole", whole)
                .withColumn("extra", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
                .select(F.col("source").alias("of_source"), "source_size", "target", "whole", "extra"))
+    # One row per source: measured, so that neither cells nor documents are shuffled by source for it.
+    targets = broadcast_if_small(targets)
 
     # The cell in which a source's extra share ends, and what comes before it.
     running = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +83,6 @@ def mix_sources(documents: DataFrame, size: Column, weight: Column, seed: int =
            .select("of_source", F.col("cell").alias("cut_cell"), "before"))
     cut = (targets.join(cut.select(F.col("of_source").alias("cut_source"), "cut_cell", "before"),
                         F.col("of_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"))
-    # One row per source: measured, so that documents are not shuffled by source for it.
     cut = broadcast_if_small(cut)
 
     placed = keyed.join(cut, F.col("source").eqNullSafe(F.col("of_source")))
