@@ -26,20 +26,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avialytics.llm.blocks import (ROWS, as_table, by_shard, packed_row, text_columns, text_row, unpacked_keys,
-                                   unpacked_numbers)
+from avialytics.llm.blocks import ROWS, as_table, packed_row, text_columns, text_row, unpacked_keys, unpacked_numbers
 from avialytics.llm.byte_grams import tally
-from avialytics.llm.columns import as_lists, saved, text_or_empty, utf8_rows
+from avialytics.llm.columns import as_lists, saved, slices, text_or_empty
 from avialytics.operators.components import connected_components
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # n-grams multiplied at once.
 _COLUMNS = 1 << 12
+# Bytes of text that a task splits into n-grams at once.
+_PART = 1 << 21
 
 
 def ngram_set(text: bytes, words: int) -> np.ndarray:
@@ -58,29 +60,38 @@ def ngram_set(text: bytes, words: int) -> np.ndarray:
 
 
 def _split(words: int, known: np.uint64, shards: int, block_bytes: int):
-    """Blocks of documents, and how many of a block's documents hold each n-gram below ``known``."""
-    def block(docs: list, texts: list[bytes], number: int) -> pa.RecordBatch:
-        sets = [ngram_set(text, words) for text in texts]
-        held = np.sort(np.concatenate([own[:np.searchsorted(own, known)] for own in sets]))
+    """Blocks of documents, and how many of a block's documents hold each n-gram below ``known``.
+
+    A block's texts are passed on a part at a time, so a task holds one part of them besides the block's n-grams.
+    A shard has a range of n-grams."""
+    bounds = np.array([int(known) * shard // shards for shard in range(1, shards)], np.uint64)
+
+    def counted(found: list[np.ndarray], number: int) -> pa.Table:
+        held = np.concatenate(found)
+        found.clear()
+        held.sort()
         starts = np.flatnonzero(np.r_[True, held[1:] != held[:-1]][:len(held)])
-        keys, times = held[starts], np.diff(np.r_[starts, len(held)])
-        rows = by_shard("ngram", number, (keys % np.uint64(shards)).astype(np.int64), keys, times)
-        rows.append(text_row(number, {"doc_id": pa.array(docs, pa.int64()), "text": pa.array(texts, pa.binary())}))
-        return as_table(rows).combine_chunks().to_batches()[0]
+        keys, times = held[starts], np.diff(starts, append=len(held))
+        del held, starts
+        cuts = np.r_[0, np.searchsorted(keys, bounds), len(keys)]
+        return as_table([packed_row(number, "ngram", shard, keys[a:b], times[a:b])
+                         for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]).combine_chunks()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        docs, texts, held = [], [], 0
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), utf8_rows(batch.column("text"))):
-                docs.append(doc)
-                texts.append(text)
-                held += len(text)
-                if held >= block_bytes:
-                    yield block(docs, texts, number)
-                    docs, texts, held, number = [], [], 0, number + 1
-        if docs:
-            yield block(docs, texts, number)
+        found, held = [], 0
+        for part in (part for batch in batches for part in slices(batch, most=min(_PART, block_bytes))):
+            texts = part.column("text").cast(pa.binary())
+            yield from as_table([text_row(number, {"doc_id": part.column("doc_id"), "text": texts})]).to_batches()
+            sets = [ngram_set(text.as_py(), words) for text in texts]
+            found.append(np.concatenate([own[:np.searchsorted(own, known)] for own in sets]))
+            held += pc.sum(pc.binary_length(texts)).as_py()
+            del sets
+            if held >= block_bytes:
+                yield from counted(found, number).to_batches()
+                held, number = 0, number + 1
+        if found:
+            yield from counted(found, number).to_batches()
     return split
 
 
@@ -100,16 +111,10 @@ def _shared_ngrams(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
 def _rarest(words: int, percent: int, known: np.uint64):
     """For each document: its number of n-grams, a fingerprint of the set, those of its rarest
     n-grams that others may hold, and the whole set if there are any."""
-    def choose(key: tuple[pa.Scalar, ...], text: pa.Table, answers: pa.Table) -> pa.Table:
-        shared, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        if answers.num_rows:
-            shared = np.concatenate(unpacked_keys(answers["keys"]))
-            order = np.argsort(shared)
-            shared, times = shared[order], np.concatenate(unpacked_numbers(answers["numbers"], np.int64))[order]
-        docs = text_columns(text)
-        sizes, prints, chosen, sets = [], [], [np.zeros(0, np.uint64)], []
-        for value in docs["text"].to_pylist():
-            own = ngram_set(value, words)
+    def chosen(docs: pa.Table, shared: np.ndarray, times: np.ndarray) -> pa.Table:
+        sizes, prints, rarest, sets = [], [], [np.zeros(0, np.uint64)], []
+        for value in docs["text"]:
+            own = ngram_set(value.as_py(), words)
             holders = np.where(own < known, 1, np.iinfo(np.int64).max)
             if len(shared):
                 at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
@@ -118,11 +123,19 @@ def _rarest(words: int, percent: int, known: np.uint64):
             rare = own[rare[holders[rare] > 1]]
             sizes.append(len(own))
             prints.append(xxhash.xxh3_128_digest(own.tobytes()))
-            chosen.append(rare)
+            rarest.append(rare)
             sets.append(own.tobytes() if len(rare) else None)
-        rarest = as_lists(np.concatenate(chosen).view(np.int64), np.array([len(x) for x in chosen[1:]], np.int64), pa.int64())
-        return pa.table([docs["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), rarest,
+        lists = as_lists(np.concatenate(rarest).view(np.int64), np.array([len(x) for x in rarest[1:]], np.int64), pa.int64())
+        return pa.table([docs["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists,
                          pa.array(sets, pa.binary())], names=["doc_id", "n_ngrams", "print", "rarest", "ngrams"])
+
+    def choose(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
+        shared, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if answers.num_rows:
+            shared = np.concatenate(unpacked_keys(answers["keys"]))
+            order = np.argsort(shared)
+            shared, times = shared[order], np.concatenate(unpacked_numbers(answers["numbers"], np.int64))[order]
+        return pa.concat_tables([chosen(text_columns(texts.slice(at, 1)), shared, times) for at in range(texts.num_rows)])
     return choose
 
 

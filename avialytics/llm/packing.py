@@ -25,13 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from avialytics.llm.columns import slices
+
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 # Unicode white space, as the tokenizer's own split pattern has it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _ODD_SPACE = re.compile(f" (?:[{_SPACE}]|$)")
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_MOST_WORDS = 600_000
+# Words that a worker remembers at once.  It keeps them between tasks, so they take memory from other work.
+_MOST_WORDS = 1 << 18
 
 
 class WordTokenizer:
@@ -141,7 +144,7 @@ def _pack(definition, capacity: int, end_id: int, group_tokens: int, linear: flo
         end = np.array([end_id], np.uint32)
         numbers = count(TaskContext.get().partitionId() << 33)
         docs, tokens, held = [], [], 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 docs.append(doc_id)
                 tokens.append(np.concatenate([tokenizer.encode(text), end]))

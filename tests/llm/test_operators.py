@@ -7,8 +7,11 @@ import hashlib
 import math
 import os
 import time
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -238,6 +241,21 @@ def test_similar_documents_match_all_pairs(spark, empty):
     assert jaccard.similar_documents(empty).count() == 0
 
 
+def test_splitting_texts_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(jaccard, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    # Made-up texts of numbers, 8 MB in all.
+    texts = [" ".join(str(100_000 + 1000 * i + j) for j in range(1000)) for i in range(1200)]
+    batch = pa.record_batch([pa.array(range(1200), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    split = jaccard._split(5, np.uint64(0.6 * 2.0 ** 64), 8, 1 << 23)
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in split(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 8 and peak < 5 * batch.nbytes
+
+
 @pytest.mark.parametrize("n_ngrams, tile_rows", [(2000, 16), (20_000, 160)])
 def test_a_large_group_is_dealt_to_more_cells(spark, n_ngrams, tile_rows):
     group = spark.range(2400).select(F.lit(1).alias("bucket"), F.col("id").alias("doc_id"), F.lit(n_ngrams).alias("n_ngrams"), F.lit(False).alias("settled"))
